@@ -27,6 +27,10 @@ TOTAL_PREFIX = "Total items:"
 _WS = r"[\s\x{1C}-\x{1F}]"
 _NON_WS = r"[^\s\x{1C}-\x{1F}]"
 
+# A raw (unstripped) line that opens a record.
+ID_LINE_PATTERN = r"(?U)^" + _WS + r"*Id:"
+# A raw line carrying a record marker or one of the fields the jobs use.
+FIELD_LINE_PATTERN = r"(?U)^" + _WS + r"*(?:Id:|ASIN:|title:|group:|similar:)"
 # ASIN: <key> -> the first token after the prefix.
 ASIN_PATTERN = r"(?U)^ASIN:" + _WS + r"*(" + _NON_WS + r"+)"
 # title: <text> / group: <text> -> the rest of the line, possibly empty.

@@ -33,7 +33,8 @@ def dense_index(
     tagged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "dense-index",
     )
     part = F.shiftright(F.col("_mid"), 33)
     counts = tagged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))

@@ -46,16 +46,16 @@ def _is_id(s: Column) -> Column:
     return s.startswith(tx.ID_PREFIX)
 
 
-def bucket_carry(stripped: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
+def bucket_carry(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """Per (file_id, bucket): the last marker of earlier buckets and file facts.
 
-    Columns: file_id, bucket, carry_id (last ``Id:`` line before the bucket),
-    file_first (the file's first line number), file_first_id (its first
-    ``Id:`` line, null without one).
+    ``lines`` are raw dump lines. Columns: file_id, bucket, carry_id (last
+    ``Id:`` line before the bucket), file_first (the file's first line
+    number), file_first_id (its first ``Id:`` line, null without one).
     """
-    is_id = _is_id(F.col("s"))
+    is_id = F.col("value").rlike(tx.ID_LINE_PATTERN)
     stats = (
-        stripped.withColumn("bucket", _bucket(bucket_lines))
+        lines.withColumn("bucket", _bucket(bucket_lines))
         .groupBy("file_id", "bucket")
         .agg(
             F.min("line_no").alias("b_first"),
@@ -116,9 +116,8 @@ def frame_records(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFra
     is the only operator that carries whole records; the field extractors below
     never build these arrays.
     """
-    stripped = strip_lines(lines)
-    carry = bucket_carry(stripped, bucket_lines)
-    tagged = tag_records(stripped, carry, bucket_lines)
+    carry = bucket_carry(lines, bucket_lines)
+    tagged = tag_records(strip_lines(lines), carry, bucket_lines)
     return (
         tagged.groupBy("file_id", "rec_line")
         .agg(
@@ -134,16 +133,6 @@ def frame_records(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFra
     )
 
 
-def _is_field_line(s: Column) -> Column:
-    return (
-        s.startswith(tx.ID_PREFIX)
-        | s.startswith(tx.ASIN_PREFIX)
-        | s.startswith(tx.TITLE_PREFIX)
-        | s.startswith(tx.GROUP_PREFIX)
-        | s.startswith(tx.SIMILAR_PREFIX)
-    )
-
-
 def _last(cond_value: Column, name: str) -> Column:
     """Value on the record's last line where it is not null."""
     return F.max(F.when(cond_value.isNotNull(), F.struct(F.col("line_no"), cond_value.alias("v")))).alias(name)
@@ -157,10 +146,9 @@ def record_fields(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFra
     winning line is empty), declared (count on the winning ``similar:`` line,
     null if none matches) and targets (its keys, empty if none).
     """
-    stripped = strip_lines(lines)
-    carry = bucket_carry(stripped, bucket_lines)
+    carry = bucket_carry(lines, bucket_lines)
     s = F.col("s")
-    field_lines = stripped.where(_is_field_line(s))
+    field_lines = strip_lines(lines.where(F.col("value").rlike(tx.FIELD_LINE_PATTERN)))
     tagged = tag_records(field_lines, carry, bucket_lines).unionByName(_header_stubs(carry))
     sim = F.when(tx.similar_matches(s), F.struct(tx.similar_declared(s).alias("d"), tx.similar_rest(s).alias("r")))
     rec = tagged.groupBy("file_id", "rec_line").agg(
@@ -230,9 +218,8 @@ def unkeyed_records(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataF
     unkeyed = fields.where(F.col("opened") & F.col("asin").isNull()).select(
         "file_id", F.col("line_no").alias("rec_line")
     )
-    stripped = strip_lines(lines)
-    carry = bucket_carry(stripped, bucket_lines)
-    tagged = tag_records(stripped, carry, bucket_lines).join(unkeyed, ["file_id", "rec_line"], "left_semi")
+    carry = bucket_carry(lines, bucket_lines)
+    tagged = tag_records(strip_lines(lines), carry, bucket_lines).join(unkeyed, ["file_id", "rec_line"], "left_semi")
     return (
         tagged.groupBy("file_id", "rec_line")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "s"))).alias("_ls"))

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import graph, records
+from ..session import materialize
 from ..sources.tables import read_dump_files, read_dump_lines
 
 
 class Dump:
     """Shared stages of one dump: records, catalog, links, IDs, interactions.
 
-    Stages are plain lazy DataFrames; only the ID dictionary is materialised
-    (its numbering must be the same wherever it is used).
+    Stages are plain lazy DataFrames except two that are materialised: the
+    ID dictionary (its numbering must be the same wherever it is used) and
+    the interactions (the training table, read by every model step).
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
@@ -63,7 +65,7 @@ class Dump:
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return graph.to_interactions(self.encoded)
+        return materialize(graph.to_interactions(self.encoded), "interactions")
 
     def files_up_to(self, column: str, bound, inclusive: bool = True) -> "Dump":
         """The dump restricted to manifest files with ``column`` at or before ``bound``."""

@@ -36,10 +36,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once, write it under the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan a
+    single time (an unpersisted checkpoint computes it twice) and the result is
+    a plain parquet table, read back with column pruning.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/cobuy-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
