@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog as cat
 from ..operators import graph, records, sketches, validation
 from ..session import fresh_output_dir
+from ..sources.versioned import VersionedTable
 from .dump import Dump
 
 DEFAULT_CUTOFF = dt.datetime(2026, 4, 1, 0, 0, 0)
@@ -166,3 +167,38 @@ def approx_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hot_targets(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Targets holding about ``share`` or more of all links."""
     return sketches.hot_targets(Dump(spark, tables_dir).links, share)
+
+
+def catalog_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                  output_dir: str | None = None) -> DataFrame:
+    """Upsert the files delivered at or after ``cutoff`` into the catalog built from earlier ones.
+
+    The catalog table is versioned: version 0 holds the existing catalog,
+    version 1 the merged one. Applying the same batch again gives the same
+    table (the newest record per key wins, whatever the order of batches).
+    """
+    table = VersionedTable(spark, output_dir or fresh_output_dir(spark, "catalog_merge"))
+    d = Dump(spark, tables_dir)
+    old = d.files_up_to("delivered_at", cutoff, inclusive=False)
+    new = d.files_from("delivered_at", cutoff)
+    existing = table.commit(cat.latest_per_key(cat.with_snapshot(old.filled, old.files)), 0)
+    batch = cat.latest_per_key(cat.with_snapshot(new.filled, new.files))
+    merged = table.commit(cat.merge_catalog(existing, batch), 1)
+    return merged.select("asin", "title", "product_group", "file_id", "snapshot_at")
+
+
+def dump_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingestion job: write the catalog, links, ID dictionary and interactions tables.
+
+    Outputs replace earlier ones at ``output_dir``. Returns one row per key
+    with a catalog row or an ID: asin, title, product_group, id.
+    """
+    out = output_dir or fresh_output_dir(spark, "dump_ingest")
+    d = Dump(spark, tables_dir)
+    d.catalog.write.mode("overwrite").parquet(f"{out}/catalog")
+    d.links.write.mode("overwrite").parquet(f"{out}/links")
+    d.dictionary.write.mode("overwrite").parquet(f"{out}/dictionary")
+    d.interactions.write.mode("overwrite").parquet(f"{out}/interactions")
+    catalog = spark.read.parquet(f"{out}/catalog")
+    dictionary = spark.read.parquet(f"{out}/dictionary")
+    return catalog.join(dictionary, "asin", "full_outer").select("asin", "title", "product_group", "id")
