@@ -16,9 +16,11 @@ from ..sources.tables import read_dump_files, read_dump_lines
 class Dump:
     """Shared stages of one dump: records, catalog, links, IDs, interactions.
 
-    Stages are plain lazy DataFrames except two that are materialised: the
-    ID dictionary (its numbering must be the same wherever it is used) and
-    the interactions (the training table, read by every model step).
+    Stages are lazy DataFrames except three that are materialised once: the
+    keyed products (one row per keyed record - far smaller than the lines -
+    from which catalog and links both derive, so the dump is framed once),
+    the ID dictionary (its numbering must be the same wherever it is used)
+    and the interactions (the training table, read by every model step).
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
@@ -37,7 +39,7 @@ class Dump:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return records.keyed_products(self.fields)
+        return materialize(records.keyed_products(self.fields), "keyed-products")
 
     @cached_property
     def filled(self) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "cobuy.output.dir"
+OUTPUT_DIR_CONF = "spark.cobuy.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
