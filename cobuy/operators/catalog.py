@@ -9,7 +9,7 @@ map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,29 +52,10 @@ def merge_catalog(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def catalog_history(filled: DataFrame, files: DataFrame) -> DataFrame:
-    """Versions of each key's (title, product_group) across snapshots.
+    """Versions of each key's (title, product_group) across snapshots, in one batch.
 
-    Per key and file the value is the key's last keyed record in that file; a
-    version starts at the key's first file and wherever the value changes from
-    the previous file holding the key. The window is per key, so its size is
-    bounded by the number of files, not by the data.
+    See :mod:`cobuy.operators.history` for the rules and the incremental merge.
     """
-    per_file = (
-        with_snapshot(filled, files)
-        .groupBy("asin", "file_id")
-        .agg(F.max(F.struct("line_no", "title", "product_group", "snapshot_at")).alias("w"))
-        .select("asin", "file_id", "w.title", "w.product_group", "w.snapshot_at")
-    )
-    by_key = Window.partitionBy("asin").orderBy("snapshot_at", "file_id")
-    prev = F.struct(F.lag("title").over(by_key), F.lag("product_group").over(by_key))
-    changed = F.lag("file_id").over(by_key).isNull() | (prev != F.struct("title", "product_group"))
-    versions = per_file.withColumn("_start", changed).where("_start")
-    last = Window.partitionBy("asin").orderBy(F.desc("snapshot_at"), F.desc("file_id"))
-    return versions.select(
-        "asin",
-        F.col("snapshot_at").alias("valid_from"),
-        "file_id",
-        "title",
-        "product_group",
-        (F.row_number().over(last) == 1).alias("is_current"),
-    )
+    from .history import observations, versions, with_current_flag
+
+    return with_current_flag(versions(observations(filled, files)))

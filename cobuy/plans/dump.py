@@ -76,7 +76,8 @@ class Dump:
         lines = self.lines.join(files.select("file_id"), "file_id", "left_semi")
         return Dump.of(files, lines)
 
-    def files_from(self, column: str, bound) -> "Dump":
-        files = self.files.where(F.col(column) >= F.lit(bound))
+    def files_from(self, column: str, bound, inclusive: bool = True) -> "Dump":
+        cond = F.col(column) >= F.lit(bound) if inclusive else F.col(column) > F.lit(bound)
+        files = self.files.where(cond)
         lines = self.lines.join(files.select("file_id"), "file_id", "left_semi")
         return Dump.of(files, lines)

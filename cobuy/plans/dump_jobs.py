@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import graph, records, sketches, validation
+from ..operators.history import HistoryTable
 from ..session import fresh_output_dir
 from ..sources.versioned import VersionedTable
 from .dump import Dump
@@ -152,10 +153,28 @@ def catalog_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEF
     return cat.catalog_with_source(d.filled, d.files)
 
 
-def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each product's title and group versions across snapshots."""
+def catalog_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    cutoff: dt.datetime | None = None) -> DataFrame:
+    """Each product's title and group versions across snapshots.
+
+    Builds the history table from the files delivered up to ``cutoff``
+    (default: the median delivery time), then merges the files delivered
+    after it - late files included - without rewriting unchanged versions,
+    and returns the merged history.
+    """
+    table = HistoryTable(spark, output_dir or fresh_output_dir(spark, "catalog_history"))
     d = Dump(spark, tables_dir)
-    return cat.catalog_history(d.filled, d.files)
+    if cutoff is None:
+        cutoff = d.files.agg(
+            F.timestamp_micros(F.percentile_approx(F.unix_micros("delivered_at"), 0.5).cast("long"))
+        ).first()[0]
+    if cutoff is None:
+        return table.read()
+    for merge_id, part in enumerate(
+        (d.files_up_to("delivered_at", cutoff), d.files_from("delivered_at", cutoff, inclusive=False))
+    ):
+        table.merge(part.filled, part.files, merge_id)
+    return table.read()
 
 
 def approx_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:

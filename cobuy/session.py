@@ -60,3 +60,24 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under :func:`output_root`."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def cluster_conf(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings the jobs are designed for on a large cluster.
+
+    Adaptive execution re-plans joins from runtime sizes (broadcasting only
+    sides it has measured) and splits skewed join partitions; the partition
+    sizes keep shuffle blocks and scan splits within executor memory.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }

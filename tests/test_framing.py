@@ -145,3 +145,27 @@ def test_missing_input_path_fails_clearly(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         read_dump_lines(spark, str(tmp_path / "absent"))
+
+
+def test_history_merge_handles_late_files_and_is_idempotent(spark, tmp_path):
+    from cobuy.operators.history import HistoryTable
+
+    # Made-up snapshots of two keys; file 3 is delivered last but holds the middle snapshot.
+    def dump(file_id, title_k1, title_k2):
+        rows = [(file_id, 1, "Id: 1"), (file_id, 2, "ASIN: K1"), (file_id, 3, f"title: {title_k1}"),
+                (file_id, 4, "Id: 2"), (file_id, 5, "ASIN: K2"), (file_id, 6, f"title: {title_k2}")]
+        return spark.createDataFrame(rows, "file_id long, line_no int, value string")
+
+    snaps = {1: dt.datetime(2026, 1, 1), 2: dt.datetime(2026, 3, 1), 3: dt.datetime(2026, 2, 1)}
+    files = spark.createDataFrame([(f, f"f{f}", s, s) for f, s in snaps.items()],
+                                  "file_id long, path string, snapshot_at timestamp, delivered_at timestamp")
+    contents = {1: ("A", "X"), 2: ("A", "Y"), 3: ("B", "X")}
+    table = HistoryTable(spark, str(tmp_path / "history"))
+    for merge_id, f in enumerate([1, 2, 3, 3]):
+        lines = dump(f, *contents[f])
+        filled = records.fill_missing(records.keyed_products(records.record_fields(lines)))
+        table.merge(filled, files.where(files.file_id == f), merge_id)
+    got = sorted((r["asin"], r["file_id"], r["title"], r["is_current"]) for r in table.read().collect())
+    # K1: A (f1), B (f3, Feb), A (f2, Mar); K2: X (f1), Y (f2) - f3 repeats X.
+    assert got == [("K1", 1, "A", False), ("K1", 2, "A", True), ("K1", 3, "B", False),
+                   ("K2", 1, "X", False), ("K2", 2, "Y", True)]
