@@ -34,16 +34,32 @@ def assign_ids(vertices: DataFrame, num_partitions: int | None = None) -> DataFr
     )
 
 
-def encode_links(links: DataFrame, dictionary: DataFrame) -> DataFrame:
+def encode_links(links: DataFrame, dictionary: DataFrame, hot_share: float | None = 0.01) -> DataFrame:
     """``user_id, item_id`` per link; links with an unmapped endpoint are dropped.
 
-    Both are equi-joins against the dictionary. Spark picks broadcast or
-    sort-merge from runtime sizes (AQE); a hot target key is split by AQE's
-    skew-join handling rather than sent to one task.
+    Both endpoints are equi-joins against the dictionary. One target may hold
+    a large share of all links, which would put all of them into one join
+    task; so targets holding at least ``0.75 * hot_share`` of the links are
+    split off first. There are at most ``1 / (0.75 * hot_share)`` of them, a
+    proven bound, so their dictionary entries are broadcast and their links
+    are encoded without a shuffle; the remaining links take the ordinary
+    shuffle join. Sources are not hot: a key lists at most one similar line
+    per record.
     """
     users = dictionary.select(F.col("asin").alias("src"), F.col("id").alias("user_id"))
     items = dictionary.select(F.col("asin").alias("dst"), F.col("id").alias("item_id"))
-    return links.join(users, "src").join(items, "dst").select("user_id", "item_id")
+    if hot_share is None:
+        by_item = links.join(items, "dst")
+    else:
+        from .sketches import hot_targets
+
+        hot = hot_targets(links, hot_share).select(F.col("asin").alias("dst"))
+        hot_items = items.join(F.broadcast(hot), "dst")
+        by_item = (
+            links.join(F.broadcast(hot), "dst", "left_semi").join(F.broadcast(hot_items), "dst")
+            .unionByName(links.join(F.broadcast(hot), "dst", "left_anti").join(items, "dst"))
+        )
+    return by_item.join(users, "src").select("user_id", "item_id")
 
 
 def to_interactions(encoded: DataFrame, rating: float = 1.0) -> DataFrame:
