@@ -1,7 +1,5 @@
 """Graph size estimates and hot targets against exact counts."""
 
-from pyspark.sql import functions as F
-
 from cobuy.plans import dump_jobs
 from cobuy.plans.dump import Dump
 
@@ -33,4 +31,3 @@ def test_hot_targets_bounds(spark, small):
             assert key not in got
     for key, n in got.items():
         assert abs(n - exact[key]) <= 0.001 * total
-    assert F is not None
