@@ -1,0 +1,53 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cobuy.session import materialize
+
+
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """Per node ``u``: the smallest of itself and its neighbours ``v``."""
+    return edges.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.where("v > u").join(_smallest_neighbour(both), "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    low = _smallest_neighbour(down)
+    moved = down.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return moved.union(low.select("u", F.col("low").alias("v")))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node of the component for every node of ``edges`` (``u``, ``v``).
+
+    Alternates large-star and small-star steps until the edges stand still; by
+    then every node is linked to the smallest node of its component. Each step
+    is a grouped minimum and a join, so a node with very many neighbours is
+    spread over tasks, and each result is written to shared storage. Self-links,
+    repeated links and an empty table are allowed; links with a null are ignored.
+    """
+    edges = materialize(edges.select("u", "v").where("u != v").distinct(), "edges")
+    before = _fingerprint(edges)
+    while before[0]:
+        edges = materialize(_small_star(_large_star(edges).distinct()).where("u != v").distinct(), "edges")
+        after = _fingerprint(edges)
+        if after == before:
+            break
+        before = after
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )
