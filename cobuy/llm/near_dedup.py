@@ -7,8 +7,8 @@ is at least ``threshold`` of their union; groups are the connected components.
 1. Documents with the same set collapse to one; only distinct sets go on.
 2. Every set gets 128 universal hash minima. Bands of four minima send similar
    sets to common buckets (a pair at 0.8 misses all 32 bands with a chance of
-   5e-8). In a bucket, members are paired with a few pivots that each band
-   draws anew, never all with all.
+   5e-8). In a bucket, members are paired with the member that shares most
+   buckets and with four that each band draws anew, never all with all.
 3. Pairs pass a comparison of their signatures, then one of the full sets. The
    best pair of every document goes first; pairs inside a group found by then
    can't change it, so the second pass has only the rest.
@@ -33,6 +33,7 @@ from cobuy.session import materialize
 
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
+PIVOT_DRAWS = 4
 _multipliers = np.random.PCG64(7001).random_raw(2 * MINIMA)
 _A, _B = _multipliers[:MINIMA] | np.uint64(1), _multipliers[MINIMA:]
 #: Signatures that agree in fewer places belong to sets further apart than the threshold (4.5 standard deviations).
@@ -143,12 +144,18 @@ def _linked(percent: int):
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets (``a`` > ``b``) that share a bucket with a pivot and have alike signatures."""
     member = sets.select("set_id", F.explode("bands").alias("bucket"))
-    drawn = F.struct(F.xxhash64("bucket", "set_id").alias("draw"), F.col("set_id"))
+    shared = member.join(member.groupBy("bucket").count().where("count > 1"), "bucket")
+    # The text that others were copied from shares the most buckets with the most copies, and is close to all of them.
+    fame = shared.groupBy("set_id").agg(F.sum("count").alias("fame"))
+    member = materialize(shared.select("set_id", "bucket").join(fame, "set_id"), "shared-buckets")
+    draws = [F.struct(F.xxhash64("bucket", "set_id", F.lit(i)).alias("draw"), F.col("set_id")) for i in range(PIVOT_DRAWS)]
     pivots = (
         member.groupBy("bucket")
-        .agg(F.min("set_id").alias("p0"), F.min(drawn).alias("p1"), F.max(drawn).alias("p2"))
-        .where("p1.set_id != p2.set_id")
-        .select("bucket", F.explode(F.array("p0", "p1.set_id", "p2.set_id")).alias("pivot"))
+        .agg(F.max(F.struct("fame", "set_id")).alias("known"), *(F.min(d).alias(f"drawn{i}") for i, d in enumerate(draws)))
+        .select(
+            "bucket",
+            F.explode(F.array_distinct(F.array("known.set_id", *(f"drawn{i}.set_id" for i in range(PIVOT_DRAWS))))).alias("pivot"),
+        )
     )
     pairs = (
         member.join(pivots, "bucket")
