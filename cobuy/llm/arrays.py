@@ -20,7 +20,8 @@ _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 _random = np.random.PCG64(20240229).random_raw(256 + 4096)
-_BYTE_VALUES = np.where(_IS_WORD, _random[:256], np.uint64(0))
+_ALL_VALUES = _random[:256]
+_BYTE_VALUES = np.where(_IS_WORD, _ALL_VALUES, np.uint64(0))
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _PLACE_WEIGHTS = _random[256:] | np.uint64(1)
@@ -75,7 +76,15 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of every word; ``fold_case`` treats A-Z as a-z."""
-    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    return _span_hashes(data, starts, _FOLDED_VALUES if fold_case else _BYTE_VALUES)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to the next (the last: to the end), blanks included."""
+    return _span_hashes(data, starts, _ALL_VALUES)
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
     hashes = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -129,3 +138,9 @@ def list_array(values: pa.Array, counts: np.ndarray) -> pa.Array:
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def gather_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes (or other items) of all spans, one after the other."""
+    ends = np.cumsum(sizes)
+    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
