@@ -60,9 +60,12 @@ def text_chunks(
             row = stop
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each row (one entry more than rows)."""
-    inside = _IS_WORD[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each row (one entry more than rows).
+
+    ``word_bytes`` tells for each of the 256 bytes whether it belongs to words.
+    """
+    inside = word_bytes[data]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
