@@ -175,7 +175,7 @@ def compare_versions(docs: DataFrame, text_column: str, version_columns: list[st
             schema = schema.add(f"likeness{i}", "double")
             names[f"likeness{i}"] = f"{version}_likeness"
             for part in ("removed", "added") if with_digests else ():
-                schema = schema.add(f"{part}{i}", "array<long>")
+                schema = schema.add(f"{part}{i}", T.ArrayType(T.LongType()))
                 names[f"{part}{i}"] = f"{version}_{part}"
     return rows.mapInArrow(_compare(versions, with_digests), schema).select(
         *(F.col(f"document.c{i}").alias(c) for i, c in enumerate(others) if c not in names.values()),

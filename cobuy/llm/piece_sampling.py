@@ -240,7 +240,7 @@ def encode_texts(
     rows = docs.select(
         document, text.isNull().alias("missing"), F.xxhash64(F.lit(seed), f"`{key_column}`").alias("key"), F.coalesce(text, F.lit("")).alias("text")
     )
-    schema = T.StructType([rows.schema["document"]]).add("missing", "boolean").add("piece_ids", "array<int>")
+    schema = T.StructType([rows.schema["document"]]).add("missing", "boolean").add("piece_ids", T.ArrayType(T.IntegerType()))
     return rows.mapInArrow(encode, schema).select(
         *(F.col(f"document.c{i}").alias(c) for i, c in enumerate(others)), F.when(~F.col("missing"), F.col("piece_ids")).alias("piece_ids")
     )
