@@ -197,7 +197,10 @@ def repeated_windows(keyed: DataFrame, window: int, first_length: int) -> DataFr
     )
     places = distinct.select(*same, "copies", F.posexplode("windows").alias("place", "window"))
     repeated = places.groupBy("window").agg(F.sum("copies").alias("total")).where("total > 1").select("window")
-    found = places.join(repeated, "window").groupBy(*same).agg(F.collect_set("place").alias("places"))
+    # All windows of a stretch with copies repeat; only those of single stretches have to be looked up.
+    single = places.where("copies = 1").join(repeated, "window").groupBy(*same).agg(F.collect_set("place").alias("places"))
+    copied = distinct.where("copies > 1").select(*same, F.sequence(F.lit(0), F.col("n") - 1).alias("places"))
+    found = single.union(copied)
     return (
         stretches.drop("windows")
         .join(found, same)
