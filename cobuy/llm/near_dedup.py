@@ -7,11 +7,11 @@ is at least ``threshold`` of their union; groups are the connected components.
 1. Documents with the same set collapse to one; only distinct sets go on.
 2. Every set gets 128 universal hash minima. Bands of four minima send similar
    sets to common buckets (a pair at 0.8 misses all 32 bands with a chance of
-   5e-8). In a bucket, members are paired with the member that shares most
-   buckets and with four that each band draws anew, never all with all.
-3. Pairs pass a comparison of their signatures, then one of the full sets. The
-   best pair of every document goes first; pairs inside a group found by then
-   can't change it, so the second pass has only the rest.
+   5e-8). In a bucket, members are paired with the one that shares most
+   buckets, never all with all.
+3. Pairs pass a comparison of their signatures, then one of the full sets.
+4. Buckets that hold several groups by then get more pivots, drawn anew by each
+   band, for the members outside the pivot's group.
 
 Defined results: null and empty texts have no shingles, are linked with
 nothing and are kept; rows that share an ID are one document with several
@@ -33,7 +33,7 @@ from cobuy.session import materialize
 
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
-PIVOT_DRAWS = 4
+PIVOT_DRAWS = 8
 _multipliers = np.random.PCG64(7001).random_raw(2 * MINIMA)
 _A, _B = _multipliers[:MINIMA] | np.uint64(1), _multipliers[MINIMA:]
 #: Signatures that agree in fewer places belong to sets further apart than the threshold (4.5 standard deviations).
@@ -141,37 +141,38 @@ def _linked(percent: int):
     return rows
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets (``a`` > ``b``) that share a bucket with a pivot and have alike signatures."""
+def _buckets(sets: DataFrame) -> DataFrame:
+    """Members of buckets that two sets or more share, with their ``fame``.
+
+    The text that others were copied from shares the most buckets with the most
+    copies, and is close to all of them.
+    """
     member = sets.select("set_id", F.explode("bands").alias("bucket"))
     shared = member.join(member.groupBy("bucket").count().where("count > 1"), "bucket")
-    # The text that others were copied from shares the most buckets with the most copies, and is close to all of them.
     fame = shared.groupBy("set_id").agg(F.sum("count").alias("fame"))
-    member = materialize(shared.select("set_id", "bucket").join(fame, "set_id"), "shared-buckets")
-    draws = [F.struct(F.xxhash64("bucket", "set_id", F.lit(i)).alias("draw"), F.col("set_id")) for i in range(PIVOT_DRAWS)]
-    pivots = (
-        member.groupBy("bucket")
-        .agg(F.max(F.struct("fame", "set_id")).alias("known"), *(F.min(d).alias(f"drawn{i}") for i, d in enumerate(draws)))
-        .select(
-            "bucket",
-            F.explode(F.array_distinct(F.array("known.set_id", *(f"drawn{i}.set_id" for i in range(PIVOT_DRAWS))))).alias("pivot"),
-        )
-    )
-    pairs = (
-        member.join(pivots, "bucket")
-        .where("set_id != pivot")
-        .select(F.greatest("set_id", "pivot").alias("a"), F.least("set_id", "pivot").alias("b"))
-        .distinct()
-    )
+    return shared.select("set_id", "bucket").join(fame, "set_id")
+
+
+def _alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs ``set_id``, ``pivot``: those with alike signatures, as ``a`` > ``b``."""
+    ordered = pairs.select(F.greatest("set_id", "pivot").alias("a"), F.least("set_id", "pivot").alias("b")).distinct()
     share = percent / 100
     least = int(MINIMA * share - _DEVIATIONS * (MINIMA * share * (1 - share)) ** 0.5)
     return (
-        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("marks").alias("marks_a")), "a")
+        ordered.join(sets.select(F.col("set_id").alias("a"), F.col("marks").alias("marks_a")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("marks").alias("marks_b")), "b")
         .mapInArrow(_alike(least), "a long, b long, agree int")
     )
 
 
+def _shingle_sets(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of all members of ``pairs``."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    owners = ends.join(sets, "set_id").select(F.col("owner").alias("doc_id")).distinct()
+    found = texts.join(owners, "doc_id", "left_semi").select("text").mapInArrow(_set_rows(words), "set_id long, shingles binary")
+    return materialize(found.dropDuplicates(["set_id"]), "shingle-sets")
+
+
 def _confirm(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.select("a", "b")
@@ -200,38 +201,34 @@ def near_duplicate_groups(
         .agg(F.min("doc_id").alias("owner"), F.first("bands").alias("bands"), F.first("marks").alias("marks")),
         "distinct-sets",
     )
-    pairs = materialize(_candidates(sets, percent), "candidate-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    owners = ends.join(sets, "set_id").select(F.col("owner").alias("doc_id")).distinct()
-    shingles = materialize(
-        texts.join(owners, "doc_id", "left_semi")
-        .select("text")
-        .mapInArrow(_set_rows(words), "set_id long, shingles binary")
-        .dropDuplicates(["set_id"]),
-        "shingle-sets",
-    )
-    either = pairs.select("agree", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
-    best = (
-        either.groupBy("p.a")
-        .agg(F.max(F.struct("agree", "p.b")).alias("best"))
-        .select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b"))
-        .distinct()
+    member = materialize(_buckets(sets), "shared-buckets")
+    known = member.groupBy("bucket").agg(F.max(F.struct("fame", "set_id")).alias("known")).select("bucket", F.col("known.set_id").alias("pivot"))
+    pairs = materialize(_alike_pairs(member.join(known, "bucket").where("set_id != pivot"), sets, percent), "candidate-pairs")
+    links = materialize(_confirm(pairs, _shingle_sets(texts, sets, pairs, words), percent), "links")
+    groups = connected_components(links).withColumnRenamed("node", "set_id")
+
+    # Buckets whose members are in one group by now have nothing to add.
+    grouped = member.join(groups, "set_id", "left").select("bucket", "set_id", F.coalesce("component", "set_id").alias("group"))
+    drawn = [F.min(F.struct(F.xxhash64("bucket", "set_id", F.lit(i)), "set_id", "group")).alias(f"drawn{i}") for i in range(PIVOT_DRAWS)]
+    pivots = (
+        grouped.groupBy("bucket")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), *drawn)
+        .where("low != high")
+        .select("bucket", F.explode(F.array_distinct(F.array(*(F.struct(f"drawn{i}.set_id", f"drawn{i}.group") for i in range(PIVOT_DRAWS))))).alias("p"))
+        .select("bucket", F.col("p.set_id").alias("pivot"), F.col("p.group").alias("pivot_group"))
     )
-    links = materialize(_confirm(best, shingles, percent), "links")
-    groups = connected_components(links)
-
-    def group_of(side: str) -> DataFrame:
-        return groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-
-    rest = (
-        pairs.select("a", "b")
-        .join(group_of("a"), "a", "left")
-        .join(group_of("b"), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-        .join(best, ["a", "b"], "left_anti")
+    apart = grouped.join(pivots, "bucket").where(F.col("group") != F.col("pivot_group"))
+    pairs = materialize(_alike_pairs(apart, sets, percent).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
+    more = _confirm(pairs, _shingle_sets(texts, sets, pairs, words), percent)
+    by_set = grouped.select("set_id", "group").distinct()
+    merged = connected_components(
+        more.join(by_set.select(F.col("set_id").alias("u"), F.col("group").alias("gu")), "u")
+        .join(by_set.select(F.col("set_id").alias("v"), F.col("group").alias("gv")), "v")
+        .select(F.col("gu").alias("u"), F.col("gv").alias("v"))
+    ).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    groups = groups.join(merged, "component", "outer").select(
+        F.coalesce("set_id", "component").alias("node"), F.coalesce("merged", "component").alias("component")
     )
-    more = materialize(_confirm(rest, shingles, percent), "links")
-    groups = connected_components(links.union(more))
     member = sets.select("set_id", "owner").join(groups, sets["set_id"] == groups["node"], "left")
     member = member.select("set_id", "owner", F.coalesce("component", "set_id").alias("component"))
     first = member.groupBy("component").agg(F.min("owner").alias("component_id"))
