@@ -27,7 +27,6 @@ from cobuy.session import materialize
 BLOCK_ROWS = 64
 PERIOD_SLOTS = 1000
 NAMED_SOURCES = 200
-ROWS_PER_RANGE = 1_000_000
 
 
 def one_period(weights: list[int]) -> list[int]:
@@ -86,8 +85,7 @@ def interleave(
         "lane int, first long, blocks long, start long, period long, slots array<int>",
     )
     phases = plan.groupBy("lane").agg(F.sort_array(F.collect_list(F.struct("first", "blocks", "start", "period", "slots"))).alias("phases"))
-    ranges = max(1, -(-sum(counts.values()) // ROWS_PER_RANGE))
-    numbered = number_within(laned, "lane", F.xxhash64("id", F.lit(seed)), ranges, "number")
+    numbered = number_within(laned, "lane", F.xxhash64("id", F.lit(seed)), sum(counts.values()), "number")
     block = F.floor(F.col("number") / block_rows)
     phase = F.element_at(F.filter("phases", lambda p: p["first"] <= block), -1)
     placed = numbered.join(F.broadcast(phases), "lane").withColumn("phase", phase)

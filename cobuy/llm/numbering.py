@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_RANGE = 1_000_000
 
-def number_within(rows: DataFrame, group: str, order: Column, buckets: int, name: str) -> DataFrame:
+
+def number_within(rows: DataFrame, group: str, order: Column, total: int, name: str) -> DataFrame:
     """Add ``name``: each row's place (from 0) in its ``group`` by the hash ``order``, ties in any order.
 
-    Rows are dealt to ``buckets`` ranges of the hash, so that a group that holds
-    most rows is numbered by many tasks; the ranges' counts give each its offset.
+    ``total`` is the number of all rows. They are dealt to ranges of the hash, as
+    many as there are shuffle partitions or more, so that a group that holds most
+    rows is numbered by many tasks; the ranges' counts give each its offset.
     """
     if "_range" in rows.columns or "_order" in rows.columns:
         raise ValueError("the columns _range and _order are taken")
+    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_RANGE))
     top = F.shiftrightunsigned(order, 1)
     share = F.col("_order") / F.lit(2.0**63)
     ranged = rows.withColumn("_order", top).withColumn("_range", F.least(F.floor(share * buckets), F.lit(buckets - 1)).cast("int"))

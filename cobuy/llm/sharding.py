@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from cobuy.llm.numbering import number_within
 from cobuy.session import materialize
 
-ROWS_PER_RANGE = 1_000_000
-
 
 def hypergeometric(rng: random.Random, good: int, bad: int, drawn: int) -> int:
     """How many of ``drawn`` items taken without replacement are among the ``good`` ones.
@@ -96,8 +94,7 @@ def deal_to_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFrame:
         .withColumn("shard", F.size(F.filter("cuts", lambda c: c < F.col("local"))))
         .select("row", "place", "shard")
     )
-    ranges = max(1, -(-sum(c["count"] for c in counts) // shards // ROWS_PER_RANGE))
-    slotted = number_within(dealt, "shard", F.xxhash64("place", F.lit(seed + 1)), ranges, "slot")
+    slotted = number_within(dealt, "shard", F.xxhash64("place", F.lit(seed + 1)), sum(c["count"] for c in counts), "slot")
     return slotted.select("row.*", "shard", "slot")
 
 
