@@ -33,7 +33,7 @@ from cobuy.session import materialize
 
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
-PIVOT_DRAWS = 8
+PIVOT_DRAWS = 4
 _multipliers = np.random.PCG64(7001).random_raw(2 * MINIMA)
 _A, _B = _multipliers[:MINIMA] | np.uint64(1), _multipliers[MINIMA:]
 #: Signatures that agree in fewer places belong to sets further apart than the threshold (4.5 standard deviations).
