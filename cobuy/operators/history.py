@@ -12,12 +12,14 @@ history is the latest change per (key, file) that is an addition.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import read_if_exists
 from .catalog import with_snapshot
 
+VERSION_SCHEMA = "asin string, valid_from timestamp, file_id long, title string, product_group string"
+CHANGE_SCHEMA = f"{VERSION_SCHEMA}, op string, merge_id long"
 VERSION_COLS = ["asin", "valid_from", "file_id", "title", "product_group"]
 OBSERVATION_SCHEMA = "asin string, snapshot_at timestamp, title string, product_group string, file_id long"
 
@@ -54,19 +56,16 @@ class HistoryTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+    def _read(self, name: str, schema: str) -> DataFrame | None:
+        return read_if_exists(self.spark, f"{self.root}/{name}", schema)
 
-    def current(self) -> DataFrame:
-        changes = self._read("changes")
+    def current(self, before: int | None = None) -> DataFrame:
+        """The versions after all merges, or after those numbered below ``before``."""
+        changes = self._read("changes", CHANGE_SCHEMA)
         if changes is None:
-            return self.spark.createDataFrame(
-                [], "asin string, valid_from timestamp, file_id long, title string, product_group string"
-            )
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+        if before is not None:
+            changes = changes.where(F.col("merge_id") < before)
         latest = changes.groupBy("asin", "file_id").agg(F.max(F.struct("merge_id", "op", *VERSION_COLS)).alias("c"))
         return latest.where(F.col("c.op") == "add").select(*[F.col(f"c.{c}").alias(c) for c in VERSION_COLS])
 
@@ -74,7 +73,11 @@ class HistoryTable:
         return with_current_flag(self.current())
 
     def merge(self, filled: DataFrame, files: DataFrame, merge_id: int) -> None:
-        """Merge the keyed, N/A-filled records of newly delivered files."""
+        """Merge the keyed, N/A-filled records of newly delivered files.
+
+        The change log of ``merge_id`` is compared with earlier merges only and
+        replaces its own earlier attempt, so a merge can be repeated.
+        """
         new_obs = observations(filled, files)
         new_obs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(
             f"{self.root}/observations"
@@ -85,8 +88,9 @@ class HistoryTable:
         touched = new_obs.select("asin").distinct()
         all_obs = stored.join(touched, "asin", "left_semi")
         recomputed = versions(all_obs)
-        current = self.current().join(touched, "asin", "left_semi")
+        current = self.current(before=merge_id).join(touched, "asin", "left_semi")
         adds = recomputed.join(current, VERSION_COLS, "left_anti").withColumn("op", F.lit("add"))
-        drops = current.join(recomputed, VERSION_COLS, "left_anti").withColumn("op", F.lit("drop"))
+        # A version with new content replaces its key's and file's old one by itself.
+        drops = current.join(recomputed, ["asin", "file_id"], "left_anti").withColumn("op", F.lit("drop"))
         delta = adds.unionByName(drops).withColumn("merge_id", F.lit(merge_id).cast("long"))
         delta.write.mode("overwrite").parquet(f"{self.root}/changes/merge={merge_id}")

@@ -17,6 +17,8 @@ from ..session import materialize
 from .topk import blocked_top_k
 
 TRAIN, TEST = "train", "test"
+# Interactions per ALS block: more of them are spread over more blocks, and so over more tasks.
+MIN_BLOCKS, ROWS_PER_BLOCK = 10, 2_000_000
 
 
 def split_interactions(interactions: DataFrame, train_percent: int = 80, seed: int = 42) -> DataFrame:
@@ -118,7 +120,8 @@ def fit_als(
     num_blocks: int | None = None,
 ) -> ALSModel:
     """Fit ALS on ``user_id, item_id, rating``; empty input is an error."""
-    if interactions.isEmpty():
+    rows = interactions.count()
+    if not rows:
         raise ValueError("cannot fit a recommender on empty interactions")
     als = ALS(
         rank=rank,
@@ -132,9 +135,8 @@ def fit_als(
         ratingCol="rating",
         coldStartStrategy="drop",
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als.fit(interactions)
+    blocks = num_blocks or max(MIN_BLOCKS, -(-rows // ROWS_PER_BLOCK))
+    return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks).fit(interactions)
 
 
 def model_factors(model: ALSModel) -> DataFrame:

@@ -101,11 +101,14 @@ def top_products_report(top: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+SAMPLE_PARTS = 64
+
+
 def sample_rows(exports: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Per run exactly ``min(n, rows)`` rows, chosen by a pair hash - reproducible.
 
-    The per-run limit is a row-number filter evaluated as a partial group
-    limit before the shuffle, so each task sends at most ``n`` rows per run.
+    Rows are ranked within parts of each run first, so that no task ranks more
+    than ``SAMPLE_PARTS * n`` rows of a run, whatever the run's size.
     """
     order = [
         F.asc(pair_hash(seed, "user_id", "item_id")),
@@ -116,8 +119,11 @@ def sample_rows(exports: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
         F.asc_nulls_last("title"),
         F.asc_nulls_last("product_group"),
     ]
+    part = F.pmod(F.xxhash64("user_id", "item_id", "asin"), F.lit(SAMPLE_PARTS))
+    first = F.row_number().over(Window.partitionBy("run_id", "_part").orderBy(*order))
+    ranked = exports.withColumn("_part", part).withColumn("_rn", first).where(F.col("_rn") <= n)
     rn = F.row_number().over(Window.partitionBy("run_id").orderBy(*order))
-    return exports.withColumn("_rn", rn).where(F.col("_rn") <= n).select("run_id", "exported_at", *EXPORT_COLUMNS)
+    return ranked.withColumn("_rn", rn).where(F.col("_rn") <= n).select("run_id", "exported_at", *EXPORT_COLUMNS)
 
 
 def score_matrix(exports: DataFrame) -> DataFrame:
@@ -127,17 +133,16 @@ def score_matrix(exports: DataFrame) -> DataFrame:
     )
 
 
-def score_matrix_wide(matrix: DataFrame, run_id: int, max_columns: int = 10000) -> DataFrame:
-    """One run's matrix in wide form: a row per user, a column per item (absent cells 0).
+def score_matrix_wide(matrix: DataFrame) -> DataFrame:
+    """Each run's matrix in wide form: a row per user with the scores of all of the run's items.
 
-    The column list is bounded by ``max_columns``; use the long form beyond it.
+    ``scores`` has one entry for each of ``item_ids`` (ascending, the same in all
+    rows of a run); absent cells are 0.
     """
-    one = matrix.where(F.col("run_id") == F.lit(run_id))
-    items = [r[0] for r in one.select("item_id").distinct().orderBy("item_id").limit(max_columns + 1).collect()]
-    if len(items) > max_columns:
-        raise ValueError(f"run {run_id} has more than {max_columns} items; use the long form")
-    wide = one.groupBy("user_id").pivot("item_id", items).agg(F.first("score"))
-    return wide.na.fill(0.0)
+    items = matrix.groupBy("run_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    cells = matrix.groupBy("run_id", "user_id").agg(F.map_from_entries(F.collect_list(F.struct("item_id", "score"))).alias("cells"))
+    scores = F.transform("item_ids", lambda i: F.coalesce(F.col("cells")[i], F.lit(0.0)))
+    return cells.join(items, "run_id").select("run_id", "user_id", "item_ids", scores.alias("scores"))
 
 
 def export_integrity(exports: DataFrame, list_length: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from ..operators import catalog as cat
 from ..operators import graph, records, sketches, validation
 from ..operators.history import HistoryTable
 from ..session import fresh_output_dir
+from ..sources.tables import read_text_lines
 from ..sources.versioned import VersionedTable
 from .dump import Dump
 
@@ -177,6 +178,16 @@ def catalog_history(spark: SparkSession, tables_dir: str, output_dir: str | None
     return table.read()
 
 
+def catalog_history_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                          output_dir: str | None = None) -> DataFrame:
+    """Merge the files delivered at or after ``cutoff`` into the history of the earlier ones."""
+    table = HistoryTable(spark, output_dir or fresh_output_dir(spark, "catalog_history_merge"))
+    d = Dump(spark, tables_dir)
+    for merge_id, part in enumerate((d.files_up_to("delivered_at", cutoff, inclusive=False), d.files_from("delivered_at", cutoff))):
+        table.merge(part.filled, part.files, merge_id)
+    return table.read()
+
+
 def approx_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based size estimates of the link graph."""
     d = Dump(spark, tables_dir)
@@ -212,8 +223,22 @@ def dump_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     Outputs replace earlier ones at ``output_dir``. Returns one row per key
     with a catalog row or an ID: asin, title, product_group, id.
     """
-    out = output_dir or fresh_output_dir(spark, "dump_ingest")
-    d = Dump(spark, tables_dir)
+    return _write_tables(spark, Dump(spark, tables_dir), output_dir or fresh_output_dir(spark, "dump_ingest"))
+
+
+def text_dump_ingest(spark: SparkSession, landing_dir: str, files: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Ingest raw text dumps under ``landing_dir/file_id=<id>/`` as :func:`dump_ingest` does; return their lines.
+
+    ``files`` is the delivery manifest; it orders the files by snapshot.
+    """
+    out = output_dir or fresh_output_dir(spark, "text_dump_ingest")
+    read_text_lines(spark, landing_dir).write.mode("overwrite").parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    _write_tables(spark, Dump.of(files, lines), out)
+    return lines
+
+
+def _write_tables(spark: SparkSession, d: Dump, out: str) -> DataFrame:
     d.catalog.write.mode("overwrite").parquet(f"{out}/catalog")
     d.links.write.mode("overwrite").parquet(f"{out}/links")
     d.dictionary.write.mode("overwrite").parquet(f"{out}/dictionary")

@@ -78,12 +78,9 @@ def heatmap_matrix(spark: SparkSession, tables_dir: str, n: int = 1000, seed: in
     return reports.score_matrix(reports.sample_rows(_exports(spark, tables_dir), n, seed))
 
 
-def score_matrix_wide(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    """The sampled matrix of one export in wide form (default: the latest export)."""
-    ex = _exports(spark, tables_dir)
-    if run_id is None:
-        run_id = ex.orderBy(F.desc("exported_at"), F.desc("run_id")).select("run_id").first()[0]
-    return reports.score_matrix_wide(reports.score_matrix(reports.sample_rows(ex)), run_id)
+def score_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sampled matrix of every export in wide form: a row per user, an entry per item."""
+    return reports.score_matrix_wide(reports.score_matrix(reports.sample_rows(_exports(spark, tables_dir))))
 
 
 def export_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ is simply invisible, and re-running it overwrites the same folder.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .tables import read_if_exists
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -20,10 +21,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/log")
-        except AnalysisException:
-            return None
+        return read_if_exists(self.spark, f"{self.root}/log", "committed boolean, version long")
 
     def latest_version(self, before: int | None = None) -> int | None:
         log = self._log()

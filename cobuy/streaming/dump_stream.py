@@ -1,8 +1,10 @@
 """Process delivered dump files as a stream.
 
 The stream source is a landing folder of parquet files with the dump-lines
-schema, one file per delivered dump file, added in delivery order. Each
-micro-batch therefore holds whole dump files. Progress is kept in a
+schema, in which each delivered dump file may arrive in any number of parts.
+Lines are staged as they arrive; a dump file is processed once all the lines
+that the manifest announces (``line_count``) are there, so records are never
+cut. Files without lines are taken up with the next batch. Progress is kept in a
 Structured Streaming checkpoint; every output is written per micro-batch
 with ``overwrite`` of that batch's own folder (or version), so a batch that
 is replayed after a failure or restart replaces its earlier attempt and no
@@ -23,12 +25,12 @@ from pyspark.sql import functions as F
 from ..operators import catalog as cat
 from ..operators import records, validation
 from ..plans.dump import Dump
-from ..sources.tables import DUMP_LINES_SCHEMA
+from ..sources.tables import DUMP_LINES_SCHEMA, read_if_exists
 from ..sources.versioned import VersionedTable
 
 
 def read_dump_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of dump lines from a landing folder, whole files per micro-batch."""
+    """Stream of dump lines from a landing folder."""
     return (
         spark.readStream.schema(DUMP_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -49,10 +51,8 @@ class DumpStreamSinks:
         return f"{self.root}/{name}"
 
     def read_appended(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.folder(name)).drop("batch_id")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        found = read_if_exists(self.spark, self.folder(name), f"{schema}, batch_id long")
+        return self.spark.createDataFrame([], schema) if found is None else found.drop("batch_id")
 
 
 def _append(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -61,10 +61,30 @@ def _append(df: DataFrame, folder: str, batch_id: int) -> None:
     ).partitionBy("batch_id").parquet(folder)
 
 
+LINE_COLUMNS = "file_id long, line_no int, value string"
+
+
+def complete_files(sinks: DumpStreamSinks, files: DataFrame, lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Stage a batch of lines; return the files that are complete and not processed by an earlier batch, and their lines."""
+    _append(lines.select("file_id", "line_no", "value"), sinks.folder("staged"), batch_id)
+    staged = sinks.spark.read.schema(f"{LINE_COLUMNS}, batch_id long").parquet(sinks.folder("staged"))
+    staged = staged.where(F.col("batch_id") <= batch_id).drop("batch_id")
+    taken = read_if_exists(sinks.spark, sinks.folder("taken"), "file_id long, batch_id long")
+    waiting = files if taken is None else files.join(taken.where(F.col("batch_id") < batch_id), "file_id", "left_anti")
+    arrived = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("arrived"))
+    ready = waiting.join(arrived, "file_id", "left").where(F.coalesce("arrived", F.lit(0)) >= F.col("line_count"))
+    _append(ready.select("file_id"), sinks.folder("taken"), batch_id)
+    now = sinks.spark.read.schema("file_id long, batch_id long").parquet(sinks.folder("taken")).where(F.col("batch_id") == batch_id)
+    now = now.select("file_id")
+    return files.join(now, "file_id", "left_semi").drop("line_count"), staged.join(now, "file_id", "left_semi")
+
+
 def process_dump_batch(sinks: DumpStreamSinks, files: DataFrame, lines: DataFrame, batch_id: int,
                        outputs: tuple[str, ...]) -> None:
-    """Apply one micro-batch of whole dump files to the chosen outputs."""
-    batch_files = files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
+    """Take in one micro-batch and apply the dump files it completes to the chosen outputs."""
+    batch_files, lines = complete_files(sinks, files, lines, batch_id)
+    if batch_files.isEmpty():
+        return
     d = Dump.of(batch_files, lines)
     if "catalog" in outputs:
         winners = cat.latest_per_key(cat.with_snapshot(d.filled, batch_files))
@@ -90,8 +110,11 @@ def run_dump_stream(
     """Process every file now in ``landing_dir`` (available-now trigger) and stop.
 
     Calling it again later resumes from ``checkpoint`` with the files that
-    arrived since. ``files`` is the delivery manifest (static).
+    arrived since. ``files`` is the delivery manifest (static) with the number
+    of lines of each file in ``line_count``.
     """
+    if "line_count" not in files.columns:
+        raise ValueError("the manifest needs line_count, the number of lines of each file")
     sinks = DumpStreamSinks(spark, output_root)
     lines = read_dump_stream(spark, landing_dir, files_per_trigger)
 

@@ -7,15 +7,18 @@ from cobuy.streaming import dump_stream
 
 
 def test_dump_stream_equals_batch_across_restart(spark, tiny, tmp_path):
-    files = read_dump_files(spark, tiny)
     lines = read_dump_lines(spark, tiny)
+    counts = lines.groupBy("file_id").count().withColumnRenamed("count", "line_count")
+    files = read_dump_files(spark, tiny).join(counts, "file_id", "left").na.fill(0, ["line_count"])
     order = [r[0] for r in files.orderBy("delivered_at", "file_id").collect()]
     root = str(tmp_path)
     sinks = None
     for i, file_id in enumerate(order):
-        # Each delivered file lands as its own folder; the stream restarts between arrivals.
-        lines.where(lines.file_id == file_id).write.parquet(f"{root}/landing/{i:04d}-{file_id}")
-        sinks = dump_stream.run_dump_stream(spark, f"{root}/landing", files, f"{root}/out", f"{root}/ckpt")
+        # Each delivered file arrives in two parts; the stream restarts between them.
+        own = lines.where(lines.file_id == file_id)
+        for half in range(2):
+            own.where(own.line_no % 2 == half).write.parquet(f"{root}/landing/{i:04d}-{half}")
+            sinks = dump_stream.run_dump_stream(spark, f"{root}/landing", files, f"{root}/out", f"{root}/ckpt")
     # A further restart with nothing new must change nothing.
     sinks = dump_stream.run_dump_stream(spark, f"{root}/landing", files, f"{root}/out", f"{root}/ckpt")
     assert not C.diff(C.rows_of_spark(dump_stream.streamed_catalog(sinks)),
