@@ -12,6 +12,10 @@ is at least ``threshold`` of their union; groups are the connected components.
 3. Pairs pass a comparison of their signatures, then one of the full sets.
 4. Buckets that hold several groups by then get more pivots, drawn anew by each
    band, for the members outside the pivot's group.
+5. In buckets that still hold several groups, members are compared with those of
+   all other groups, so no pair that shares a bucket is left out. Large buckets
+   are cut into blocks, and a task compares two blocks at a time; only links
+   between groups come out.
 
 Defined results: null and empty texts have no shingles, are linked with
 nothing and are kept; rows that share an ID are one document with several
@@ -34,6 +38,7 @@ from cobuy.session import materialize
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
 PIVOT_DRAWS = 4
+BLOCK_BYTES = 8 << 20
 _multipliers = np.random.PCG64(7001).random_raw(2 * MINIMA)
 _A, _B = _multipliers[:MINIMA] | np.uint64(1), _multipliers[MINIMA:]
 #: Signatures that agree in fewer places belong to sets further apart than the threshold (4.5 standard deviations).
@@ -141,6 +146,50 @@ def _linked(percent: int):
     return rows
 
 
+def _linked_groups(least: int, percent: int):
+    """Links between the groups in each cell of one or two blocks, from all pairs across groups.
+
+    A pair that shares several buckets is compared in the first of them.
+    """
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for bucket, members in zip(batch.column("bucket").to_pylist(), batch.column("members"), strict=True):
+                table = pa.RecordBatch.from_struct_array(members.values)
+                block, group = table.column("block").to_numpy(), table.column("group").to_numpy()
+                marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, MINIMA)
+                bands = table.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+                shingles = table.column("shingles").to_pylist()
+                sizes = np.array([len(s) // 4 for s in shingles])
+                flat, starts = np.frombuffer(b"".join(shingles), np.uint32), np.cumsum(sizes) - sizes
+                names, counts = np.unique(group, return_counts=True)
+                two_blocks = block.min() != block.max()
+                for i in np.flatnonzero(group != names[counts.argmax()]):
+                    near = np.flatnonzero(((marks == marks[i]).sum(axis=1) >= least) & (group != group[i]))
+                    if two_blocks:
+                        near = near[block[near] != block[i]]
+                    shared = bands[near] == bands[i]
+                    near = near[bands[i][shared.argmax(axis=1)] == bucket]
+                    if len(near):
+                        own = flat[starts[i] : starts[i] + sizes[i]]
+                        others = arrays.gather_spans(flat, starts[near], sizes[near])
+                        hits = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+                        common = np.add.reduceat(hits, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                        linked = 100 * common >= percent * (sizes[near] + sizes[i] - common)
+                        found += [(group[i], g) for g in np.unique(group[near[linked]])]
+            u, v = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
+
+    return rows
+
+
+def _least_agreement(percent: int) -> int:
+    """Places in which the signatures of sets with that overlap agree at least."""
+    share = percent / 100
+    return int(MINIMA * share - _DEVIATIONS * (MINIMA * share * (1 - share)) ** 0.5)
+
+
 def _buckets(sets: DataFrame) -> DataFrame:
     """Members of buckets that two sets or more share, with their ``fame``.
 
@@ -156,19 +205,20 @@ def _buckets(sets: DataFrame) -> DataFrame:
 def _alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs ``set_id``, ``pivot``: those with alike signatures, as ``a`` > ``b``."""
     ordered = pairs.select(F.greatest("set_id", "pivot").alias("a"), F.least("set_id", "pivot").alias("b")).distinct()
-    share = percent / 100
-    least = int(MINIMA * share - _DEVIATIONS * (MINIMA * share * (1 - share)) ** 0.5)
     return (
         ordered.join(sets.select(F.col("set_id").alias("a"), F.col("marks").alias("marks_a")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("marks").alias("marks_b")), "b")
-        .mapInArrow(_alike(least), "a long, b long, agree int")
+        .mapInArrow(_alike(_least_agreement(percent)), "a long, b long, agree int")
     )
 
 
-def _shingle_sets(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """The full shingle sets of all members of ``pairs``."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    owners = ends.join(sets, "set_id").select(F.col("owner").alias("doc_id")).distinct()
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+
+
+def _shingle_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of all ``set_id`` in ``wanted``."""
+    owners = wanted.distinct().join(sets, "set_id").select(F.col("owner").alias("doc_id")).distinct()
     found = texts.join(owners, "doc_id", "left_semi").select("text").mapInArrow(_set_rows(words), "set_id long, shingles binary")
     return materialize(found.dropDuplicates(["set_id"]), "shingle-sets")
 
@@ -182,6 +232,42 @@ def _confirm(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _grouped(member: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets with their ``group``; a set without links is its own."""
+    named = groups.withColumnRenamed("node", "set_id")
+    return member.join(named, "set_id", "left").select("bucket", "set_id", F.coalesce("component", "set_id").alias("group"))
+
+
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``component``) after ``links`` between groups."""
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return groups.join(merged, "component", "outer").select(
+        F.coalesce("node", "component").alias("node"), F.coalesce("merged", "component").alias("component")
+    )
+
+
+def _links_across(texts: DataFrame, sets: DataFrame, grouped: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links between different groups that share a bucket."""
+    divided = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    member = materialize(grouped.join(divided.select("bucket"), "bucket"), "divided-buckets")
+    full = sets.select("set_id", "bands", "marks").join(_shingle_sets(texts, sets, member.select("set_id"), words), "set_id")
+    size = F.octet_length("shingles") + 8 * BANDS + MINIMA
+    blocks = (
+        member.join(full.select("set_id", size.alias("size")), "set_id")
+        .groupBy("bucket")
+        .agg(F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks"))
+    )
+    placed = member.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    return (
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(full, "set_id")
+        .groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_list(F.struct("block", "group", "marks", "bands", "shingles")).alias("members"))
+        .select("bucket", "members")
+        .mapInArrow(_linked_groups(_least_agreement(percent), percent), "u long, v long")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -204,11 +290,11 @@ def near_duplicate_groups(
     member = materialize(_buckets(sets), "shared-buckets")
     known = member.groupBy("bucket").agg(F.max(F.struct("fame", "set_id")).alias("known")).select("bucket", F.col("known.set_id").alias("pivot"))
     pairs = materialize(_alike_pairs(member.join(known, "bucket").where("set_id != pivot"), sets, percent), "candidate-pairs")
-    links = materialize(_confirm(pairs, _shingle_sets(texts, sets, pairs, words), percent), "links")
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    links = materialize(_confirm(pairs, _shingle_sets(texts, sets, _ends(pairs), words), percent), "links")
+    groups = connected_components(links)
 
     # Buckets whose members are in one group by now have nothing to add.
-    grouped = member.join(groups, "set_id", "left").select("bucket", "set_id", F.coalesce("component", "set_id").alias("group"))
+    grouped = _grouped(member, groups)
     drawn = [F.min(F.struct(F.xxhash64("bucket", "set_id", F.lit(i)), "set_id", "group")).alias(f"drawn{i}") for i in range(PIVOT_DRAWS)]
     pivots = (
         grouped.groupBy("bucket")
@@ -219,16 +305,15 @@ def near_duplicate_groups(
     )
     apart = grouped.join(pivots, "bucket").where(F.col("group") != F.col("pivot_group"))
     pairs = materialize(_alike_pairs(apart, sets, percent).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
-    more = _confirm(pairs, _shingle_sets(texts, sets, pairs, words), percent)
+    more = _confirm(pairs, _shingle_sets(texts, sets, _ends(pairs), words), percent)
     by_set = grouped.select("set_id", "group").distinct()
-    merged = connected_components(
+    between = (
         more.join(by_set.select(F.col("set_id").alias("u"), F.col("group").alias("gu")), "u")
         .join(by_set.select(F.col("set_id").alias("v"), F.col("group").alias("gv")), "v")
         .select(F.col("gu").alias("u"), F.col("gv").alias("v"))
-    ).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    groups = groups.join(merged, "component", "outer").select(
-        F.coalesce("set_id", "component").alias("node"), F.coalesce("merged", "component").alias("component")
     )
+    groups = materialize(_merge(groups, between), "groups")
+    groups = _merge(groups, _links_across(texts, sets, _grouped(member, groups), words, percent))
     member = sets.select("set_id", "owner").join(groups, sets["set_id"] == groups["node"], "left")
     member = member.select("set_id", "owner", F.coalesce("component", "set_id").alias("component"))
     first = member.groupBy("component").agg(F.min("owner").alias("component_id"))

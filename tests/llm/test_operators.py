@@ -82,6 +82,29 @@ def test_near_duplicates(docs):
         assert found[doc_id]["n_shingles"] == len({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} - {()})
 
 
+@pytest.mark.parametrize("block_bytes", [2_000, near_dedup.BLOCK_BYTES])
+def test_no_link_is_missed_in_a_crowded_group(spark, monkeypatch, block_bytes):
+    """Made-up variants of one text, most of them just too different from each other to be linked."""
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block_bytes)
+    rng, base = random.Random(5), prose(7, 200).split(" ")
+    texts = []
+    for i in range(120):
+        words = list(texts[rng.randrange(i)] if i % 4 == 3 else base)
+        for place in rng.sample(range(200), 3 if i % 4 == 3 else 8):
+            words[place] = f"new{i}"
+        texts.append(words)
+    sets = [{tuple(w[i : i + 4]) for i in range(197)} for w in texts]
+    links = [(i, j) for i in range(120) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    want = list(range(120))
+    for _ in want:
+        for i, j in links:
+            want[i] = want[j] = min(want[i], want[j])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicate_groups(docs, words=4).collect()}
+    assert 20 < len(set(want)) < 120
+    assert [found[i] for i in range(120)] == want
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2), (None, 5)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()))
