@@ -173,6 +173,17 @@ def _cut(window: int, keep_text: bool):
     return rows
 
 
+def repeated_starts(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """Per text and stretch, the word positions (``starts``) of the stretch's repeated windows.
+
+    Copies of a text share a ``row_key`` and have equal stretches. One of each is
+    returned, so that what is gathered per key stays as small as one text.
+    """
+    same = ["head", "tail", "n"]
+    placed = stretches.select("row_key", "start", *same).distinct().join(found, same)
+    return placed.select("row_key", F.transform("places", lambda p: p + F.col("start")).alias("starts"))
+
+
 def repeated_windows(keyed: DataFrame, window: int, first_length: int) -> DataFrame:
     """Per ``row_key``, the word positions (``covered``) where a repeated window starts."""
     texts, known, previous = keyed, None, None
@@ -201,13 +212,8 @@ def repeated_windows(keyed: DataFrame, window: int, first_length: int) -> DataFr
     single = places.where("copies = 1").join(repeated, "window").groupBy(*same).agg(F.collect_set("place").alias("places"))
     copied = distinct.where("copies > 1").select(*same, F.sequence(F.lit(0), F.col("n") - 1).alias("places"))
     found = single.union(copied)
-    return (
-        stretches.drop("windows")
-        .join(found, same)
-        .select("row_key", F.transform("places", lambda p: p + F.col("start")).alias("starts"))
-        .groupBy("row_key")
-        .agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("covered"))
-    )
+    starts = repeated_starts(stretches, found)
+    return starts.groupBy("row_key").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("covered"))
 
 
 def remove_repeated_passages(

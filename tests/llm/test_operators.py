@@ -73,6 +73,16 @@ def test_repeated_passages(docs, first_length):
     assert sorted(map(tuple, cut.select("doc_id", "n_words", "n_removed", "kept_text").collect())) == sorted(want)
 
 
+def test_copies_of_a_text_are_gathered_once(spark, monkeypatch):
+    gathered = []
+    find = substring_dedup.repeated_starts
+    monkeypatch.setattr(substring_dedup, "repeated_starts", lambda *a: gathered.append(find(*a)) or gathered[-1])
+    for copies in (2, 300):
+        texts = spark.range(copies).select(F.lit(1).cast("long").alias("row_key"), F.lit(prose(8, 100)).alias("text"))
+        assert sorted(substring_dedup.repeated_windows(texts, 35, 18).first()["covered"]) == list(range(66))
+    assert gathered[0].count() == gathered[1].count()
+
+
 def test_near_duplicates(docs):
     found = {r["doc_id"]: r for r in near_dedup.near_duplicate_groups(docs, words=4).collect()}
     assert [found[i]["component_id"] for i in (5, 6, 7, 8)] == [5] * 4
