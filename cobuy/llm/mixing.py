@@ -67,9 +67,19 @@ def schedule(blocks: list[int], weights: list[int]) -> list[tuple[int, int, int,
 
 
 def interleave(
-    rows: DataFrame, weights: dict[str, int], others: int, block_rows: int = BLOCK_ROWS, source_column: str = "source", seed: int = 42
+    rows: DataFrame,
+    weights: dict[str, int],
+    others: int,
+    block_rows: int = BLOCK_ROWS,
+    source_column: str = "source",
+    seed: int = 42,
+    key_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Return ``rows`` with ``slot``, the block's place in the mix, and ``place``, the row's place in the block."""
+    """Return ``rows`` with ``slot``, the block's place in the mix, and ``place``, the row's place in the block.
+
+    With ``key_columns`` that tell rows apart, the same rows get the same places
+    each time, however they are stored.
+    """
     if others < 1 or any(w < 1 for w in weights.values()):
         raise ValueError("weights are whole numbers above zero")
     spark = rows.sparkSession
@@ -77,7 +87,8 @@ def interleave(
     names = sorted(weights)
     lanes = F.create_map(*(x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i)))) if names else F.create_map().cast("map<string,int>")
     lane = F.coalesce(lanes[F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit(""))], F.lit(len(names)))
-    laned = materialize(rows.select(F.struct("*").alias("row"), lane.alias("lane"), F.monotonically_increasing_id().alias("id")), "laned-rows")
+    key = F.xxhash64(*(F.col(f"`{c}`") for c in key_columns)) if key_columns else F.monotonically_increasing_id()
+    laned = materialize(rows.select(F.struct("*").alias("row"), lane.alias("lane"), key.alias("id")), "laned-rows")
     counts = dict(laned.groupBy("lane").count().collect())
     blocks = [-(-counts.get(i, 0) // block_rows) for i in range(len(names) + 1)]
     plan = spark.createDataFrame(
@@ -114,4 +125,4 @@ def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a training mix in which small sources weigh more than their size."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", "n_chars")
     weights, others = smoothed_weights(docs)
-    return interleave(docs, weights, others)
+    return interleave(docs, weights, others, key_columns=("doc_id",))

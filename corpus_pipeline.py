@@ -3,7 +3,9 @@
 ``run(spark, tables_dir)`` reads ``documents.parquet`` and applies ``STAGES`` in
 turn. Each stage gets everything its predecessor kept, read back from Parquet in
 the session's shared checkpoint folder, and returns documents with the same
-columns; the last one adds the piece IDs to train on.
+columns; the last one adds the piece IDs to train on and each document's place in
+the mix: ``ORDER BY slot, place`` gives the training order, whichever way the
+files are read.
 """
 
 from __future__ import annotations
@@ -39,15 +41,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def in_mix_order(docs: DataFrame) -> DataFrame:
+    """Sort documents by their ``slot`` and ``place`` in the mix, which depend on the documents alone."""
+    weights, others = mixing.smoothed_weights(docs)
+    return mixing.interleave(docs, weights, others, key_columns=("doc_id", "text")).orderBy("slot", "place")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put documents in the order of a mix in which small sources weigh more than their size."""
-    weights, others = mixing.smoothed_weights(docs)
-    return mixing.interleave(docs, weights, others).orderBy("slot", "place").select(docs.columns)
+    return in_mix_order(docs).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add a sampled segmentation of every text as ``piece_ids``."""
-    return piece_sampling.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL_FILE))
+    """Add a sampled segmentation of every text as ``piece_ids``, and ``slot`` and ``place`` in the mix.
+
+    Files of a table are read in any order, so the places are worked out again.
+    """
+    return piece_sampling.encode_texts(in_mix_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL_FILE))
 
 
 STAGES = [

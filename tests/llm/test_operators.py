@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cobuy.llm import (
     components,
     mixing,
@@ -22,6 +23,7 @@ from cobuy.llm import (
     toxicity,
     vector_search,
 )
+from cobuy.session import materialize
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "ra", "se", "ti") for b in ("da", "fo", "gu", "lem", "nor", "pis", "ta", "vek")]
 
@@ -155,6 +157,22 @@ def test_mix_stays_within_a_block_of_the_weights(spark):
     assert collections.Counter(next(iter(blocks[i])) for i in range(20)) == {"a": 10, "b": 5, None: 5}
 
 
+def test_mix_order_survives_several_files(spark, monkeypatch):
+    """Encoding is left out: only the places of the documents matter here."""
+    monkeypatch.setenv("TOKENIZER_DIR", "unused")
+    monkeypatch.setattr(piece_sampling, "encode_texts", lambda docs, path: docs)
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.col("id").cast("int") % 50).alias("text"), F.concat(F.lit("s"), F.floor(F.log2(F.col("id") + 1))).alias("source"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = corpus_pipeline.mix_sources(spark, docs, "")
+        want = [r["doc_id"] for r in mixed.collect()]
+        stored = materialize(corpus_pipeline.encode_pieces(spark, materialize(mixed).repartition(5), ""))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(stored.inputFiles()) > 1
+    assert [r["doc_id"] for r in stored.orderBy("slot", "place").collect()] == want
+
+
 def test_pieces_decode_to_the_text_and_repeat(docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL_FILE)
     encoded = piece_sampling.encode_texts(docs, model)
