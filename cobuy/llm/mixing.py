@@ -1,23 +1,31 @@
 """Interleave sources so that every stretch of the mix has the target weights.
 
-A source's rows form blocks. With a weight of w, block k of a source is
-released after (k-1)/w blocks of the whole mix and due after k/w. In each slot
-the released block with the earliest deadline goes next; as the weights sum to
-one, no deadline is missed, and every source stays within one block of its
-share throughout.
-
-Weights are whole numbers, so the schedule repeats after as many slots as they
-sum to. One period is laid out per set of sources still running; blocks find
-their slot by a join and arithmetic. When a source has no blocks left, the
-others share its slots by their weights.
+Sources with the same number of rows and the same weight share a lane, in which
+they take turns row by row. A lane's rows form blocks, one for each slot of the
+mix. If all lanes ran at once, each at the speed of its weights until it is
+empty, a block would begin and end at certain slots; it is released at the first
+and due at the second. In each slot the released block with the earliest
+deadline goes next. No deadline is missed, as the speeds always fill the slots,
+so every source stays within one block of its share throughout.
+
+There are far fewer lanes than sources: their row counts differ, so n rows have
+at most about the square root of 2n lanes with weights that follow from the
+counts. Sources stay in Spark tables; the schedule is laid out in one place and
+holds a few numbers for each block.
 
 Defined results: all rows stay, once each. Rows of sources without a weight of
-their own, or with a null source, share the lane of ``others``. Ties between
-deadlines go to the lane listed first. The last block of a source may be short.
+their own, or with a null source, count as one source with the weight of
+``others``. Ties between deadlines go to the lane listed first. The last block
+of a lane may be short. When a source has no rows left, the others share its
+slots by their weights.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,51 +33,42 @@ from cobuy.llm.numbering import number_within
 from cobuy.session import materialize
 
 BLOCK_ROWS = 64
-PERIOD_SLOTS = 1000
-NAMED_SOURCES = 200
+_ROUNDING = 1e-6
+
+
+def schedule(blocks: list[int], weights: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lane, the number within the lane and the slot of every block."""
+    count, speed = np.asarray(blocks, np.int64), np.asarray(weights, np.float64)
+    lane = np.repeat(np.arange(len(count)), count)
+    number = np.arange(len(lane)) - np.repeat(np.cumsum(count) - count, count)
+    # Slots filled by the time at which each lane runs out: its forerunners' blocks, and the others' by their speed.
+    ends = count / speed
+    order = np.argsort(ends)
+    running = np.cumsum(speed[order][::-1])[::-1] - speed[order]
+    filled = np.cumsum(count[order]) + ends[order] * running
+    times, filled = np.append(0.0, ends[order]), np.append(0.0, filled)
+    release = np.floor(np.interp(number / speed[lane], times, filled) + _ROUNDING).astype(np.int64)
+    due = np.ceil(np.interp((number + 1) / speed[lane], times, filled) - _ROUNDING).astype(np.int64)
+    slots, ready, waiting = np.empty(len(lane), np.int64), [], np.argsort(release, kind="stable")
+    at = 0
+    for slot in range(len(lane)):
+        while at < len(lane) and (release[waiting[at]] <= slot or not ready):
+            heapq.heappush(ready, (due[waiting[at]], waiting[at]))
+            at += 1
+        slots[heapq.heappop(ready)[1]] = slot
+    return lane, number, slots
 
 
 def one_period(weights: list[int]) -> list[int]:
-    """The lane of each slot of a period, by earliest deadline among released blocks."""
-    period, done, order = sum(weights), [0] * len(weights), []
-    for slot in range(period):
-        ready = [i for i, w in enumerate(weights) if done[i] < w and done[i] * period // w <= slot]
-        lane = min(ready, key=lambda i: (-(-(done[i] + 1) * period // weights[i]), i))
-        done[lane] += 1
-        order.append(lane)
-    return order
-
-
-def schedule(blocks: list[int], weights: list[int]) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """Where the blocks of each lane go: (lane, first block, blocks, first slot, period, slots in the period).
-
-    A phase lasts until a lane has run out; it has one entry for each lane.
-    """
-    left, used, start, plan = list(blocks), [0] * len(blocks), 0, []
-    while any(left):
-        active = [i for i, n in enumerate(left) if n]
-        order = [active[k] for k in one_period([weights[i] for i in active])]
-        rounds = min(left[i] // weights[i] for i in active)
-        taken = {i: rounds * weights[i] for i in active}
-        length = rounds * len(order)
-        for lane in order if all(left[i] > taken[i] for i in active) else ():
-            taken[lane] += 1
-            length += 1
-            if taken[lane] == left[lane]:
-                break
-        for i in active:
-            if taken[i]:
-                plan.append((i, used[i], taken[i], start, len(order), [s for s, lane in enumerate(order) if lane == i]))
-            left[i] -= taken[i]
-            used[i] += taken[i]
-        start += length
-    return plan
+    """The lane of each slot when every lane has as many blocks as its weight."""
+    lane, _, slots = schedule(weights, weights)
+    return lane[np.argsort(slots)].tolist()
 
 
 def interleave(
     rows: DataFrame,
-    weights: dict[str, int],
-    others: int,
+    weights: dict[str, float] | DataFrame,
+    others: float,
     block_rows: int = BLOCK_ROWS,
     source_column: str = "source",
     seed: int = 42,
@@ -77,48 +76,42 @@ def interleave(
 ) -> DataFrame:
     """Return ``rows`` with ``slot``, the block's place in the mix, and ``place``, the row's place in the block.
 
-    With ``key_columns`` that tell rows apart, the same rows get the same places
-    each time, however they are stored.
+    ``weights`` are given by source, as a dictionary or as a table of ``name`` and
+    ``weight`` for any number of sources. With ``key_columns`` that tell rows
+    apart, the same rows get the same places each time, however they are stored.
     """
-    if others < 1 or any(w < 1 for w in weights.values()):
-        raise ValueError("weights are whole numbers above zero")
     spark = rows.sparkSession
+    if isinstance(weights, dict):
+        weights = F.broadcast(spark.createDataFrame([(n, float(w)) for n, w in weights.items()], "name string, weight double"))
+    if others <= 0 or not weights.where("weight <= 0 or weight is null").isEmpty():
+        raise ValueError("weights are above zero")
     rows = rows.select(*(f"`{c}`" for c in rows.columns if c not in ("slot", "place")))
-    names = sorted(weights)
-    lanes = F.create_map(*(x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i)))) if names else F.create_map().cast("map<string,int>")
-    lane = F.coalesce(lanes[F.coalesce(F.col(f"`{source_column}`").cast("string"), F.lit(""))], F.lit(len(names)))
     key = F.xxhash64(*(F.col(f"`{c}`") for c in key_columns)) if key_columns else F.monotonically_increasing_id()
-    laned = materialize(rows.select(F.struct("*").alias("row"), lane.alias("lane"), key.alias("id")), "laned-rows")
-    counts = dict(laned.groupBy("lane").count().collect())
-    blocks = [-(-counts.get(i, 0) // block_rows) for i in range(len(names) + 1)]
-    plan = spark.createDataFrame(
-        schedule(blocks, [*(weights[n] for n in names), others]),
-        "lane int, first long, blocks long, start long, period long, slots array<int>",
-    )
-    phases = plan.groupBy("lane").agg(F.sort_array(F.collect_list(F.struct("first", "blocks", "start", "period", "slots"))).alias("phases"))
-    numbered = number_within(laned, "lane", F.xxhash64("id", F.lit(seed)), sum(counts.values()), "number")
-    block = F.floor(F.col("number") / block_rows)
-    phase = F.element_at(F.filter("phases", lambda p: p["first"] <= block), -1)
-    placed = numbered.join(F.broadcast(phases), "lane").withColumn("phase", phase)
-    turn = block - F.col("phase.first")
-    share = F.size("phase.slots")
-    slot = F.col("phase.start") + F.floor(turn / share) * F.col("phase.period") + F.get("phase.slots", (turn % share).cast("int"))
-    return placed.select("row.*", slot.cast("long").alias("slot"), (F.col("number") % block_rows).cast("int").alias("place"))
-
-
-def smoothed_weights(rows: DataFrame, power: float = 0.5, source_column: str = "source") -> tuple[dict[str, int], int]:
-    """Weights in thousandths that follow each source's row count to ``power``, and the weight of all others.
-
-    The largest ``NAMED_SOURCES`` sources get a lane each; the rest, and rows
-    without a source, share one.
-    """
+    keyed = rows.select(F.struct("*").alias("row"), F.col(f"`{source_column}`").cast("string").alias("name"), key.alias("id"))
+    # All sources without a weight are one, with an empty name; the others' names begin with a sign.
+    known = F.col("weight").isNotNull()
+    source = F.when(known, F.concat(F.lit("="), "name")).otherwise("").alias("source")
+    named = materialize(keyed.join(weights, "name", "left").select("row", "id", source, F.coalesce("weight", F.lit(float(others))).alias("weight")), "weighted-rows")
+    sizes = materialize(named.groupBy("source", "weight").agg(F.count(F.lit(1)).alias("size")), "source-sizes")
+    lanes = sizes.groupBy("size", "weight").agg(F.count(F.lit(1)).alias("sources")).orderBy(F.desc("size"), "weight").collect()
+    lane, number, slots = schedule([-(-r["size"] * r["sources"] // block_rows) for r in lanes], [r["weight"] * r["sources"] for r in lanes])
+    plan = materialize(spark.createDataFrame(pa.table({"lane": lane, "block": number, "slot": slots})), "mix-schedule")
+    lane_table = spark.createDataFrame([(i, *r) for i, r in enumerate(lanes)], "lane long, size long, weight double, sources long")
+    laned = sizes.join(lane_table, ["size", "weight"]).select("source", "lane", "sources")
+    turns = materialize(number_within(laned, "lane", F.xxhash64("source", F.lit(seed)), sum(r["sources"] for r in lanes), "turn"), "source-turns")
+    total = sum(r["size"] * r["sources"] for r in lanes)
+    numbered = number_within(named.drop("weight"), "source", F.xxhash64("id", F.lit(seed)), total, "number").join(turns, "source")
+    in_lane = F.col("number") * F.col("sources") + F.col("turn")
+    placed = numbered.select("row", "lane", F.floor(in_lane / block_rows).alias("block"), (in_lane % block_rows).cast("int").alias("place"))
+    return placed.join(plan, ["lane", "block"]).select("row.*", "slot", "place")
+
+
+def smoothed_weights(rows: DataFrame, power: float = 0.5, source_column: str = "source") -> tuple[DataFrame, float]:
+    """A table of each source's weight, its row count to ``power``, and the weight of rows without a source."""
     sizes = rows.groupBy(F.col(f"`{source_column}`").cast("string").alias("name")).count()
-    total = sizes.agg(F.sum(F.pow("count", F.lit(power)))).first()[0]
-    if not total:
-        return {}, 1
-    named = sizes.where("name is not null").orderBy(F.desc("count"), "name").limit(NAMED_SOURCES).collect()
-    shares = {r["name"]: r["count"] ** power / total for r in named}
-    return {n: max(1, round(PERIOD_SLOTS * s)) for n, s in shares.items()}, max(1, round(PERIOD_SLOTS * (1 - sum(shares.values()))))
+    weights = materialize(sizes.select("name", F.pow("count", F.lit(power)).alias("weight")), "source-weights")
+    missing = weights.where("name is null").first()
+    return weights.where("name is not null"), missing["weight"] if missing else 1.0
 
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,6 +157,19 @@ def test_mix_stays_within_a_block_of_the_weights(spark):
     assert collections.Counter(next(iter(blocks[i])) for i in range(20)) == {"a": 10, "b": 5, None: 5}
 
 
+def test_every_source_of_many_keeps_its_share(spark):
+    sizes = {f"site{i}": 30 + i % 7 for i in range(300)} | {"large": 4000, "medium": 900}
+    rows = spark.createDataFrame([(n, i) for n, size in sizes.items() for i in range(size)], "source string, id long")
+    mixed = mixing.interleave(rows, *mixing.smoothed_weights(rows), block_rows=8, key_columns=("source", "id")).orderBy("slot", "place").collect()
+    assert len({(r["slot"], r["place"]) for r in mixed}) == len(mixed) == sum(sizes.values())
+    total, done = sum(n**0.5 for n in sizes.values()), collections.Counter()
+    # Until the first of the small sources runs out.
+    for place, row in enumerate(mixed[: int(30**0.5 * total)], 1):
+        done[row["source"]] += 1
+        if place % 80 == 0:
+            assert all(abs(done[n] - place * size**0.5 / total) <= 8 + 1 for n, size in sizes.items())
+
+
 def test_mix_order_survives_several_files(spark, monkeypatch):
     """Encoding is left out: only the places of the documents matter here."""
     monkeypatch.setenv("TOKENIZER_DIR", "unused")
