@@ -13,16 +13,20 @@ from documents that are trusted. Bytes need no tokenizer and cover any script.
 A document's perplexity is compared with that of trusted documents of the same
 language and about the same length: it is rejected beyond their outer quantiles,
 widened by a margin. Text that repeats itself is too predictable and falls below
-the lower one.
+the lower one. One in ``HELD_OUT`` trusted documents does not train the model, as
+it predicts its own training text too well to say how odd other good text looks.
 
 Defined results: null and empty texts have no perplexity and are accepted, as
-are all documents if none is trusted; a null language is one of its own, and
-languages with few trusted documents use the limits of all.
+are all documents if none is trusted. A language is never judged by the text of
+others: one with few trusted documents has no limits, and its documents are
+accepted. Documents without a language can be in any; without enough trusted
+ones of their own kind they use the limits of all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ from cobuy.session import materialize
 
 ORDER = 5
 SHARD_RUNS = 4_000_000
+HELD_OUT = 5
 MAX_BROADCAST_IDS = 5_000_000
 _HELD_RUNS = 2_000_000
 _PAD = 0x0A
@@ -212,16 +217,18 @@ def score_documents(docs: DataFrame, is_trusted: Column, text_column: str = "tex
 
 
 def _limits(scored: DataFrame, quantile: float) -> DataFrame:
-    """Outer quantiles of trusted documents by language and length, by length, and of all (nulls stand for all)."""
+    """Outer quantiles of trusted documents by language and length, by each alone, and of all (nulls stand for all)."""
     outer = F.percentile_approx("bits_per_byte", F.array(F.lit(quantile), F.lit(1 - quantile)), 10_000)
+    unseen = F.percentile_approx(F.when(~F.col("learned"), F.col("bits_per_byte")), F.lit(1 - quantile), 10_000)
+    limits = F.array(outer[0], F.greatest(outer[1], unseen))
     known = scored.where("trusted and bits_per_byte is not null")
+    name, length = F.col("language"), F.col("band")
+    every, any_length = F.lit(None).cast("string"), F.lit(None).cast("int")
     tables = [
-        known.groupBy(*keys).agg(outer.alias("limits"), F.count(F.lit(1)).alias("documents"))
-        for keys in (["language", "band"], ["band"], [])
+        known.groupBy(language.alias("language"), band.alias("band")).agg(limits.alias("limits"), F.count(F.lit(1)).alias("documents"))
+        for language, band in ((name, length), (name, any_length), (every, length), (every, any_length))
     ]
-    tables[1] = tables[1].withColumn("language", F.lit(None).cast("string"))
-    tables[2] = tables[2].withColumn("language", F.lit(None).cast("string")).withColumn("band", F.lit(None).cast("int"))
-    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+    return reduce(DataFrame.union, tables)
 
 
 def judge_documents(
@@ -236,8 +243,10 @@ def judge_documents(
     """Add ``bits_per_byte`` and ``accepted`` to ``docs``.
 
     A document is accepted within ``margin`` (as a share) of its group's outer
-    quantiles. Groups with fewer than ``least_trusted`` trusted documents use
-    the limits of all languages at that length, and these those of all lengths.
+    quantiles. Groups with fewer than ``least_trusted`` trusted documents use the
+    limits of their language at all lengths; if that has too few as well, its
+    documents are accepted. Those without a language then use the limits of all
+    languages at that length, or at all lengths.
     """
     names = [c for c in docs.columns if c not in ("bits_per_byte", "accepted")]
     language = F.coalesce(F.col(f"`{language_column}`").cast("string"), F.lit(""))
@@ -251,16 +260,19 @@ def judge_documents(
     )
     # Each band of lengths reaches to four times its shortest text.
     band = F.floor(F.log2(F.greatest(F.octet_length("text"), F.lit(1))) / 2).cast("int")
-    scored = score_documents(packed, F.col("trusted")).withColumn("band", band)
-    limits = materialize(_limits(scored.select("trusted", "language", "band", "bits_per_byte"), quantile), "quality-limits")
+    packed = packed.withColumn("learned", F.col("trusted") & (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) > 0))
+    scored = score_documents(packed, F.col("learned")).withColumn("band", band)
+    limits = materialize(_limits(scored.select("trusted", "learned", "language", "band", "bits_per_byte"), quantile), "quality-limits")
     enough = limits.where(F.col("documents") >= least_trusted)
-    own = enough.where("language is not null").select("language", "band", F.col("limits").alias("own"))
+    own = enough.where("language is not null and band is not null").select("language", "band", F.col("limits").alias("own"))
+    spoken = enough.where("language is not null and band is null").select("language", F.col("limits").alias("spoken"))
     common = enough.where("language is null and band is not null").select("band", F.col("limits").alias("common"))
-    rest = limits.where("band is null").select(F.col("limits").alias("rest"))
+    rest = limits.where("language is null and band is null").select(F.col("limits").alias("rest"))
     overall = rest.first()
     overall = overall[0] if overall and overall[0] else [0.0, float("inf")]
-    judged = scored.join(own, ["language", "band"], "left").join(common, "band", "left")
-    limit = F.coalesce("own", "common", F.array(*(F.lit(float(x)) for x in overall)))
+    judged = scored.join(own, ["language", "band"], "left").join(spoken, "language", "left").join(common, "band", "left")
+    of_all = F.coalesce("common", F.array(*(F.lit(float(x)) for x in overall)))
+    limit = F.coalesce("own", "spoken", F.when(F.col("language") == "", of_all))
     inside = F.col("bits_per_byte").between(limit[0] * (1 - margin), limit[1] * (1 + margin))
     column = {c: F.col(f"row.c{i}").alias(c) for i, c in enumerate(names)}
     column[text_column] = F.col("text").alias(text_column)

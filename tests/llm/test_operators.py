@@ -223,6 +223,23 @@ def test_quality_accepts_prose_and_rejects_junk(spark):
     assert all(v for k, v in accepted.items() if not 1000 <= k < 2000)
 
 
+def test_a_small_language_is_judged_by_its_own_texts(spark):
+    """Made-up languages: "xx" has most texts, "yy" consists of numbers, and nothing is known of "zz"."""
+
+    def numbers(seed, n):
+        rng = random.Random(seed)
+        return " ".join(str(rng.randrange(10**5, 10**6)) for _ in range(n))
+
+    rows = [(i, prose(i, 120), "xx", True) for i in range(400)]
+    rows += [(1000 + i, numbers(i, 90 if i % 2 else 400), "yy", True) for i in range(24)]
+    rows += [(2000 + i, numbers(100 + i, 90), "yy", False) for i in range(10)] + [(3000, numbers(200, 90), "zz", False)]
+    rows += [(4000, "?!" * 300, "yy", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, known boolean")
+    judged = quality.judge_documents(docs, F.col("known"), quantile=0.05, least_trusted=20)
+    accepted = dict(map(tuple, judged.select("doc_id", "accepted").collect()))
+    assert all(accepted[i] for i in (*range(2000, 2010), 3000)) and not accepted[4000]
+
+
 def test_sketches_recover_what_differs(spark):
     lines = [prose(i, 6) for i in range(60)]
     rows = [(0, "\n".join(lines), "\n".join([*lines[:59], "new line"])), (1, None, ""), (2, lines[0], lines[1]), (3, "\n".join(lines), "\n".join(lines))]
