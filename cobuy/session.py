@@ -11,11 +11,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.cobuy.output.dir"
 
+# Tables written inside each open temporary_tables() block, innermost last.
+_written: list[list[str]] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting it from the session conf."""
@@ -36,19 +41,38 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", keep: bool = False) -> DataFrame:
     """Compute ``df`` once, write it under the checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan a
     single time (an unpersisted checkpoint computes it twice) and the result is
-    a plain parquet table, read back with column pruning.
+    a plain parquet table, read back with column pruning. With ``keep`` the table
+    outlives the :func:`temporary_tables` block it was written in.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/cobuy-tables/{name}-{uuid.uuid4().hex}"
+    if _written and not keep:
+        _written[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes within this block when it ends.
+
+    Only for blocks that have written down their result, as DataFrames over those
+    tables can't be read afterwards.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs called without an explicit output path write."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
