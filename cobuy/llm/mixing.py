@@ -26,7 +26,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobuy.llm.numbering import number_within
@@ -65,33 +65,23 @@ def one_period(weights: list[int]) -> list[int]:
     return lane[np.argsort(slots)].tolist()
 
 
-def interleave(
+def places_in_mix(
     rows: DataFrame,
     weights: dict[str, float] | DataFrame,
     others: float,
     block_rows: int = BLOCK_ROWS,
-    source_column: str = "source",
     seed: int = 42,
-    key_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Return ``rows`` with ``slot``, the block's place in the mix, and ``place``, the row's place in the block.
-
-    ``weights`` are given by source, as a dictionary or as a table of ``name`` and
-    ``weight`` for any number of sources. With ``key_columns`` that tell rows
-    apart, the same rows get the same places each time, however they are stored.
-    """
+    """The ``id``, ``slot`` and ``place`` of rows given as ``id`` (a hash of the row) and ``name`` (its source)."""
     spark = rows.sparkSession
     if isinstance(weights, dict):
         weights = F.broadcast(spark.createDataFrame([(n, float(w)) for n, w in weights.items()], "name string, weight double"))
     if others <= 0 or not weights.where("weight <= 0 or weight is null").isEmpty():
         raise ValueError("weights are above zero")
-    rows = rows.select(*(f"`{c}`" for c in rows.columns if c not in ("slot", "place")))
-    key = F.xxhash64(*(F.col(f"`{c}`") for c in key_columns)) if key_columns else F.monotonically_increasing_id()
-    keyed = rows.select(F.struct("*").alias("row"), F.col(f"`{source_column}`").cast("string").alias("name"), key.alias("id"))
     # All sources without a weight are one, with an empty name; the others' names begin with a sign.
     known = F.col("weight").isNotNull()
     source = F.when(known, F.concat(F.lit("="), "name")).otherwise("").alias("source")
-    named = materialize(keyed.join(weights, "name", "left").select("row", "id", source, F.coalesce("weight", F.lit(float(others))).alias("weight")), "weighted-rows")
+    named = materialize(rows.join(weights, "name", "left").select("id", source, F.coalesce("weight", F.lit(float(others))).alias("weight")), "weighted-rows")
     sizes = materialize(named.groupBy("source", "weight").agg(F.count(F.lit(1)).alias("size")), "source-sizes")
     lanes = sizes.groupBy("size", "weight").agg(F.count(F.lit(1)).alias("sources")).orderBy(F.desc("size"), "weight").collect()
     lane, number, slots = schedule([-(-r["size"] * r["sources"] // block_rows) for r in lanes], [r["weight"] * r["sources"] for r in lanes])
@@ -102,8 +92,36 @@ def interleave(
     total = sum(r["size"] * r["sources"] for r in lanes)
     numbered = number_within(named.drop("weight"), "source", F.xxhash64("id", F.lit(seed)), total, "number").join(turns, "source")
     in_lane = F.col("number") * F.col("sources") + F.col("turn")
-    placed = numbered.select("row", "lane", F.floor(in_lane / block_rows).alias("block"), (in_lane % block_rows).cast("int").alias("place"))
-    return placed.join(plan, ["lane", "block"]).select("row.*", "slot", "place")
+    placed = numbered.select("id", "lane", F.floor(in_lane / block_rows).alias("block"), (in_lane % block_rows).cast("int").alias("place"))
+    return placed.join(plan, ["lane", "block"]).select("id", "slot", "place")
+
+
+def interleave(
+    rows: DataFrame,
+    weights: dict[str, float] | DataFrame,
+    others: float,
+    block_rows: int = BLOCK_ROWS,
+    source_column: str = "source",
+    seed: int = 42,
+    key_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Return ``rows`` with ``slot``, the block's place in the mix, and ``place``, the row's place in the block.
+
+    ``weights`` are given by source, as a dictionary or as a table of ``name`` and
+    ``weight`` for any number of sources. ``key_columns`` (all, unless given) tell
+    rows apart: the same rows get the same places each time, however they are
+    stored. The places are worked out from a hash of the keys and the source
+    alone; whole rows are exchanged once, to attach their places.
+    """
+    rows = rows.select(*(f"`{c}`" for c in rows.columns if c not in ("slot", "place")))
+    key = F.xxhash64(*(F.col(f"`{c}`") for c in (*(key_columns or rows.columns), source_column))).alias("id")
+    name = F.col(f"`{source_column}`").cast("string").alias("name")
+    # Rows with the same key share the places that their key was given.
+    by_key = places_in_mix(rows.select(key, name), weights, others, block_rows, seed).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("slot", "place"))).alias("places"))
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("name"))
+    keyed = rows.select(F.struct("*").alias("row"), name, key).withColumn("copy", copy)
+    at = F.element_at("places", F.col("copy"))
+    return keyed.join(by_key, "id").select("row.*", at["slot"].alias("slot"), at["place"].alias("place"))
 
 
 def smoothed_weights(rows: DataFrame, power: float = 0.5, source_column: str = "source") -> tuple[DataFrame, float]:

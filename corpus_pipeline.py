@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm import mixing, near_dedup, piece_sampling, quality, substring_dedup
-from cobuy.session import materialize
+from cobuy.session import materialize, temporary_tables
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,15 +41,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
-def in_mix_order(docs: DataFrame) -> DataFrame:
-    """Sort documents by their ``slot`` and ``place`` in the mix, which depend on the documents alone."""
+def place_in_mix(docs: DataFrame) -> DataFrame:
+    """Add each document's ``slot`` and ``place`` in the mix, which depend on the documents alone."""
     weights, others = mixing.smoothed_weights(docs)
-    return mixing.interleave(docs, weights, others, key_columns=("doc_id", "text")).orderBy("slot", "place")
+    return mixing.interleave(docs, weights, others, key_columns=("doc_id", "text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put documents in the order of a mix in which small sources weigh more than their size."""
-    return in_mix_order(docs).select(docs.columns)
+    return place_in_mix(docs).orderBy("slot", "place").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
     Files of a table are read in any order, so the places are worked out again.
     """
-    return piece_sampling.encode_texts(in_mix_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL_FILE))
+    return piece_sampling.encode_texts(place_in_mix(docs), os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL_FILE))
 
 
 STAGES = [
@@ -73,5 +73,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"), keep=True)
     return docs
