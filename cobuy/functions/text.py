@@ -40,6 +40,12 @@ GROUP_PATTERN = r"(?sU)^group:" + _WS + r"*(.*)"
 SIMILAR_PATTERN = r"(?sU)^similar:" + _WS + r"*(\d+)" + _WS + r"+(.*)"
 # A white-space-separated token.
 TOKEN_PATTERN = r"(?U)" + _NON_WS + r"+"
+# <date>  customer: <id>  rating: <1-5> -> group 1 the customer, group 2 the rating; more text may follow.
+REVIEW_PATTERN = (
+    r"(?sU)^\d+-\d+-\d+" + _WS + r"+customer:" + _WS + r"+(" + _NON_WS + r"+)" + _WS + r"+rating:" + _WS + r"+([1-5])(?:" + _WS + r".*)?$"
+)
+# A raw line that may be a review or opens a record.
+REVIEW_LINE_PATTERN = r"(?U)^" + _WS + r"*(?:Id:|\d+-\d+-\d+" + _WS + r"+customer:)"
 # Total items: <n>
 TOTAL_PATTERN = r"(?U)^Total items:" + _WS + r"*(\d+)"
 

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+from .components import connected_components
 from .indexing import dense_index
+from .lookup import HOT_SHARE, lookup_join
 
 
 def explode_links(keyed: DataFrame) -> DataFrame:
@@ -34,31 +37,16 @@ def assign_ids(vertices: DataFrame, num_partitions: int | None = None) -> DataFr
     )
 
 
-def encode_links(links: DataFrame, dictionary: DataFrame, hot_share: float | None = 0.01) -> DataFrame:
+def encode_links(links: DataFrame, dictionary: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
     """``user_id, item_id`` per link; links with an unmapped endpoint are dropped.
 
-    Both endpoints are equi-joins against the dictionary. One target may hold
-    a large share of all links, which would put all of them into one join
-    task; so targets holding at least ``0.75 * hot_share`` of the links are
-    split off first. There are at most ``1 / (0.75 * hot_share)`` of them, a
-    proven bound, so their dictionary entries are broadcast and their links
-    are encoded without a shuffle; the remaining links take the ordinary
-    shuffle join. Sources are not hot: a key lists at most one similar line
-    per record.
+    Both endpoints are equi-joins against the dictionary. One target may hold a
+    large share of all links; such targets are spread over all tasks. Sources are
+    not hot: a key lists at most one similar line per record.
     """
     users = dictionary.select(F.col("asin").alias("src"), F.col("id").alias("user_id"))
     items = dictionary.select(F.col("asin").alias("dst"), F.col("id").alias("item_id"))
-    if hot_share is None:
-        by_item = links.join(items, "dst")
-    else:
-        from .sketches import hot_targets
-
-        hot = hot_targets(links, hot_share).select(F.col("asin").alias("dst"))
-        hot_items = items.join(F.broadcast(hot), "dst")
-        by_item = (
-            links.join(F.broadcast(hot), "dst", "left_semi").join(F.broadcast(hot_items), "dst")
-            .unionByName(links.join(F.broadcast(hot), "dst", "left_anti").join(items, "dst"))
-        )
+    by_item = lookup_join(links.select("src", "dst"), items, "dst", "inner", hot_share)
     return by_item.join(users, "src").select("user_id", "item_id")
 
 
@@ -67,6 +55,20 @@ def to_interactions(encoded: DataFrame, rating: float = 1.0) -> DataFrame:
     return encoded.select("user_id", "item_id", F.lit(float(rating)).alias("rating"))
 
 
+def link_components(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``asin, component, size``: the smallest key that a chain of links leads to, and how many keys share it.
+
+    IDs follow the order of keys, so the smallest ID of a component is that of its smallest key.
+    """
+    found = connected_components(encoded.select(F.col("user_id").alias("u"), F.col("item_id").alias("v")))
+    # Keys linked to themselves alone are components of their own.
+    lowest = dictionary.join(found, F.col("id") == F.col("node"), "left").select("asin", F.coalesce("component", "id").alias("component"))
+    lowest = materialize(lowest, "vertex-components")
+    sizes = lowest.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    named = sizes.join(dictionary.select(F.col("asin").alias("name"), F.col("id").alias("component")), "component")
+    return lookup_join(lowest, named, "component").select("asin", F.col("name").alias("component"), "size")
+
+
 def dangling_targets(links: DataFrame, catalog: DataFrame) -> DataFrame:
     """Targets without a catalog row: ``asin, in_links, sources``."""
     return (

@@ -78,17 +78,22 @@ class HistoryTable:
         The change log of ``merge_id`` is compared with earlier merges only and
         replaces its own earlier attempt, so a merge can be repeated.
         """
-        new_obs = observations(filled, files)
+        # A file's empty row replaces its earlier observations even if it has no keys now.
+        empty = files.select(F.col("file_id").cast("long").alias("file_id")).distinct()
+        new_obs = observations(filled, files).unionByName(empty, allowMissingColumns=True)
         new_obs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(
             f"{self.root}/observations"
         )
         stored = self._read("observations", OBSERVATION_SCHEMA)
         if stored is None:
             return
-        touched = new_obs.select("asin").distinct()
+        earlier = self.current(before=merge_id)
+        # Keys with a version from a file that comes again may no longer be in it.
+        again = earlier.join(empty, "file_id", "left_semi").select("asin")
+        touched = new_obs.select("asin").union(again).where("asin is not null").distinct()
         all_obs = stored.join(touched, "asin", "left_semi")
         recomputed = versions(all_obs)
-        current = self.current(before=merge_id).join(touched, "asin", "left_semi")
+        current = earlier.join(touched, "asin", "left_semi")
         adds = recomputed.join(current, VERSION_COLS, "left_anti").withColumn("op", F.lit("add"))
         # A version with new content replaces its key's and file's old one by itself.
         drops = current.join(recomputed, ["asin", "file_id"], "left_anti").withColumn("op", F.lit("drop"))

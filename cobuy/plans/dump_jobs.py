@@ -124,6 +124,12 @@ def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.vertex_degrees(d.links, d.dictionary)
 
 
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The separate part of the link network that each vertex belongs to, and its size."""
+    d = Dump(spark, tables_dir)
+    return graph.link_components(d.encoded, d.dictionary)
+
+
 def similar_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed records whose similar count disagrees with the keys listed."""
     return records.similar_count_mismatch(Dump(spark, tables_dir).fields)

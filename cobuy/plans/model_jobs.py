@@ -8,13 +8,17 @@ MLlib ALS.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import model as m
 from ..operators import recommendations as rec
 from ..operators import reports
-from ..session import fresh_output_dir
+from ..operators.lookup import lookup_join
+from ..operators.ranking import rank_quality, rank_summary
+from ..session import fresh_output_dir, materialize
 from ..sources.export_csv import write_recommendations_csv
 from .dump import Dump
 
@@ -64,20 +68,20 @@ def flatten_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened stand-in recommendations with item keys."""
     d = Dump(spark, tables_dir)
-    flat = rec.flatten_recommendations(m.standin_top_k(d.interactions))
+    flat = materialize(rec.flatten_recommendations(m.standin_top_k(d.interactions)), "recommendations")
     return rec.decode_items(flat, d.dictionary)
 
 
 def enrich_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-in recommendations for every user in the six export columns."""
     d = Dump(spark, tables_dir)
-    flat = rec.flatten_recommendations(m.standin_top_k(d.interactions))
-    return rec.enrich_recommendations(rec.decode_items(flat, d.dictionary), d.catalog)
+    return _export(d, m.standin_top_k(d.interactions))
 
 
 def _export(d: Dump, nested: DataFrame) -> DataFrame:
-    flat = rec.flatten_recommendations(nested)
-    return rec.enrich_recommendations(rec.decode_items(flat, d.dictionary), d.catalog)
+    """The six export columns of nested lists; every item is described once, then attached to the lists it is in."""
+    flat = materialize(rec.flatten_recommendations(nested), "recommendations")
+    return lookup_join(flat, rec.describe_items(d.dictionary, d.catalog), "item_id").select(*rec.EXPORT_COLUMNS)
 
 
 def recommend_export_standin(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -176,3 +180,27 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str, output_dir: str | N
         metric.select(F.col("n").cast("long")).scalar().alias("n_scored"),
         metric.select("rmse").scalar().alias("rmse"),
     )
+
+
+def ranking_evaluation(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """How well lists fitted on 80% of the links recover each user's other links; writes a one-row summary.
+
+    Links that the model can't know, as training lacks their user or item, don't count.
+    """
+    out = output_dir or fresh_output_dir(spark, "ranking_evaluation")
+    train, test = _split(Dump(spark, tables_dir))
+    lists = m.model_top_k(m.fit_als(train), k).select("user_id", F.col("recommendations.item_id").alias("recommendations"))
+    rank_quality(lists, m.scorable(train, test), k).write.mode("overwrite").parquet(f"{out}/users")
+    quality = spark.read.parquet(f"{out}/users")
+    rank_summary(quality).write.mode("overwrite").parquet(f"{out}/summary")
+    return quality
+
+
+def item_clusters(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """Group products whose model factors lie close together into at most ``k`` clusters."""
+    d = Dump(spark, tables_dir)
+    factors = materialize(m.fit_als(d.interactions).itemFactors.select(F.col("id").alias("item_id"), "features"), "item-factors")
+    points = factors.withColumn("point", array_to_vector("features"))
+    fitted = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="point", predictionCol="cluster").fit(points)
+    named = fitted.transform(points).join(rec.describe_items(d.dictionary, d.catalog), "item_id")
+    return named.select("item_id", "asin", "title", "product_group", "features", "cluster")

@@ -65,7 +65,8 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | T.StructType) -
 def read_text_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """``file_id, line_no, value`` of text files under ``landing_dir/file_id=<id>/``.
 
-    Lines end at LF, CR or CRLF. Each split numbers its own lines; the counts of
+    Lines end at LF, CR or CRLF; the reader drops a byte order mark at the very
+    start of a file. Each split numbers its own lines; the counts of
     the splits before it give the offset, so a large file is read by many tasks.
     """
     try:
@@ -89,7 +90,7 @@ def read_text_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return (
         placed.withColumn("within", within)
         .join(offsets.drop("count"), split)
-        .select("file_id", line_no.alias("line_no"), F.when(line_no == 1, F.ltrim("value", F.lit("\ufeff"))).otherwise(F.col("value")).alias("value"))
+        .select("file_id", line_no.alias("line_no"), "value")
     )
 
 

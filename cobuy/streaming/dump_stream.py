@@ -71,12 +71,14 @@ def complete_files(sinks: DumpStreamSinks, files: DataFrame, lines: DataFrame, b
     staged = staged.where(F.col("batch_id") <= batch_id).drop("batch_id")
     taken = read_if_exists(sinks.spark, sinks.folder("taken"), "file_id long, batch_id long")
     waiting = files if taken is None else files.join(taken.where(F.col("batch_id") < batch_id), "file_id", "left_anti")
-    arrived = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("arrived"))
+    # A part may be delivered twice, so lines count once for each line number.
+    arrived = staged.groupBy("file_id", "line_no").count().groupBy("file_id").agg(F.count(F.lit(1)).alias("arrived"))
     ready = waiting.join(arrived, "file_id", "left").where(F.coalesce("arrived", F.lit(0)) >= F.col("line_count"))
     _append(ready.select("file_id"), sinks.folder("taken"), batch_id)
     now = sinks.spark.read.schema("file_id long, batch_id long").parquet(sinks.folder("taken")).where(F.col("batch_id") == batch_id)
     now = now.select("file_id")
-    return files.join(now, "file_id", "left_semi").drop("line_count"), staged.join(now, "file_id", "left_semi")
+    lines = staged.join(now, "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
+    return files.join(now, "file_id", "left_semi").drop("line_count"), lines
 
 
 def process_dump_batch(sinks: DumpStreamSinks, files: DataFrame, lines: DataFrame, batch_id: int,

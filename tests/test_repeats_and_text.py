@@ -37,6 +37,10 @@ def test_history_merge_can_be_repeated_and_takes_redelivered_files(spark, tmp_pa
     assert _history(table) == want
     _merge(table, spark, 2, [("A", "newer", "Book", 3, 1)])
     assert _history(table) == [("A", 1, "old", False), ("A", 3, "newer", True), ("B", 1, "same", True)]
+    # File 1 comes again without B, twice.
+    for _ in range(2):
+        _merge(table, spark, 3, [("A", "old", "Book", 1, 1)])
+        assert _history(table) == [("A", 1, "old", False), ("A", 3, "newer", True)]
 
 
 def test_history_job_twice_into_one_folder(spark, tiny, tmp_path):
@@ -45,12 +49,13 @@ def test_history_job_twice_into_one_folder(spark, tiny, tmp_path):
 
 
 def test_text_lines_are_numbered_across_splits(spark, tmp_path):
-    texts = {1: "a\nb\n\n c\t\n", 2: "x\r\ny\r\n" * 400 + "last", 3: "﻿first\rsecond", 4: ""}
+    texts = {5: "a\r\r", 6: "a\r\r\n", 7: "\ufeff\ufeffa\n\ufeffb", 1: "a\nb\n\n c\t\n", 2: "x\r\ny\r\n" * 400 + "last", 3: "﻿first\rsecond", 4: ""}
     for file_id, text in texts.items():
         os.makedirs(f"{tmp_path}/file_id={file_id}")
         with open(f"{tmp_path}/file_id={file_id}/dump.txt", "w", newline="", encoding="utf-8") as out:
             out.write(text)
     want = [(1, 1, "a"), (1, 2, "b"), (1, 3, ""), (1, 4, " c\t"), (3, 1, "first"), (3, 2, "second")]
+    want += [(5, 1, "a"), (5, 2, ""), (6, 1, "a"), (6, 2, ""), (7, 1, "\ufeffa"), (7, 2, "\ufeffb")]
     want += [(2, i + 1, "xy"[i % 2]) for i in range(800)] + [(2, 801, "last")]
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:

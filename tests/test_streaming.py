@@ -27,3 +27,16 @@ def test_dump_stream_equals_batch_across_restart(spark, tiny, tmp_path):
                       C.rows_of_spark(dump_jobs.explode_links(spark, tiny)))
     assert not C.diff(C.rows_of_spark(dump_stream.streamed_validation(sinks)),
                       C.rows_of_spark(dump_jobs.dump_validation(spark, tiny)))
+
+
+def test_a_part_delivered_twice_does_not_complete_a_file(spark, tmp_path):
+    """Half of a made-up file arrives twice before the other half."""
+    text = ["Id: 1", "ASIN: A", "title: T", "similar: 1  B"]
+    lines = spark.createDataFrame([(1, i, value) for i, value in enumerate(text, 1)], "file_id long, line_no int, value string")
+    files = spark.sql("select 1L file_id, 'f' path, timestamp'2026-01-01' snapshot_at, timestamp'2026-01-01' delivered_at, 4L line_count")
+    root = str(tmp_path)
+    for i, part in enumerate(("line_no <= 2", "line_no <= 2", "line_no > 2", "line_no > 2")):
+        lines.where(part).write.parquet(f"{root}/landing/{i}")
+        sinks = dump_stream.run_dump_stream(spark, f"{root}/landing", files, f"{root}/out", f"{root}/ckpt", ("catalog", "links"))
+    assert [(r["asin"], r["title"]) for r in dump_stream.streamed_catalog(sinks).collect()] == [("A", "T")]
+    assert [(r["src"], r["dst"]) for r in dump_stream.streamed_links(sinks).collect()] == [("A", "B")]
