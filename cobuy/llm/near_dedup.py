@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm import arrays
-from cobuy.llm.components import connected_components
+from cobuy.operators.components import connected_components
 from cobuy.session import materialize
 
 BANDS, ROWS = 32, 4

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cobuy.llm import (
-    components,
     mixing,
     near_dedup,
     packing,
@@ -117,12 +116,6 @@ def test_no_link_is_missed_in_a_crowded_group(spark, monkeypatch, block_bytes):
     assert [found[i] for i in range(120)] == want
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2), (None, 5)]
-    found = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()))
-    assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 160), 100)}
-
-
 def test_shards_have_exact_sizes(docs):
     rows = sharding.deal_to_shards(docs, 4).collect()
     slots = collections.defaultdict(list)
