@@ -11,6 +11,9 @@ one digest give it away; taking it out of its other cells frees more, until all
 differing digests are known. If some stay entangled, both versions are sketched
 again with twice the cells.
 
+A fingerprint holds as many cells as it takes to recover all parts of its text, so
+any two can be compared later without the texts (:func:`compare_fingerprints`).
+
 Defined results: null and empty texts have no parts, and two of them are wholly
 alike (1.0); parts that repeat in a text count once; equal texts have equal
 fingerprints.
@@ -29,9 +32,11 @@ from pyspark.sql import types as T
 
 from cobuy.llm import arrays
 
-FINGERPRINT_CELLS = 16
+FIRST_CELLS = 15
 PART_WORDS = 8
 _PLACES = 3
+_SPARE_CELLS = 4
+_CELL = np.dtype([("count", "<i2"), ("key", "<u8"), ("check", "<u4")])
 _STEPS = np.array([0x8CB92BA72F3D8DD7, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -56,62 +61,112 @@ def part_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return digests[new], rows[new]
 
 
-def _cells_of(digests: np.ndarray, cells: int) -> np.ndarray:
-    """The cells of each digest, one in each third of the table."""
-    third = max(1, cells // _PLACES)
-    return np.stack([(arrays.mix(digests ^ s) % np.uint64(third)).astype(np.int64) + i * third for i, s in enumerate(_STEPS)])
-
-
 class Sketches:
-    """One table of cells for each of ``count`` rows."""
+    """A table of cells for each row; a third of a row's cells, ``thirds``, for each place of a digest."""
 
-    def __init__(self, count: int, cells: int):
-        self.cells = cells
-        self.counts = np.zeros(count * cells, np.int32)
-        self.keys = np.zeros(count * cells, np.uint64)
-        self.checks = np.zeros(count * cells, np.uint64)
+    def __init__(self, thirds: np.ndarray):
+        self.thirds = thirds
+        self.first = np.concatenate([[0], np.cumsum(thirds * _PLACES)])
+        self.owner = np.repeat(np.arange(len(thirds)), thirds * _PLACES)
+        self.counts = np.zeros(self.first[-1], np.int32)
+        self.keys = np.zeros(self.first[-1], np.uint64)
+        self.checks = np.zeros(self.first[-1], np.uint64)
 
     def add(self, digests: np.ndarray, rows: np.ndarray, sign: np.ndarray | int) -> np.ndarray:
         """Add (1) or take out (-1) digests; returns the cells touched."""
-        at = (_cells_of(digests, self.cells) + rows * self.cells).reshape(-1)
+        third = self.thirds[rows]
+        places = [(arrays.mix(digests ^ s) % third.astype(np.uint64)).astype(np.int64) + i * third for i, s in enumerate(_STEPS)]
+        at = (np.stack(places) + self.first[rows]).reshape(-1)
         np.add.at(self.counts, at, np.tile(np.broadcast_to(sign, digests.shape), _PLACES).astype(np.int32))
         np.bitwise_xor.at(self.keys, at, np.tile(digests, _PLACES))
-        np.bitwise_xor.at(self.checks, at, np.tile(arrays.mix(~digests), _PLACES))
+        np.bitwise_xor.at(self.checks, at, np.tile(_check(digests), _PLACES))
         return at
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Recovered digests, their rows and signs, and which rows came out whole."""
         found, look = [], np.arange(len(self.counts))
         while len(look):
-            pure = look[(np.abs(self.counts[look]) == 1) & (self.checks[look] == arrays.mix(~self.keys[look]))]
+            pure = look[(np.abs(self.counts[look]) == 1) & (self.checks[look] == _check(self.keys[look]))]
             if not len(pure):
                 break
-            row, key = pure // self.cells, self.keys[pure]
+            row, key = self.owner[pure], self.keys[pure]
             order = np.lexsort((key, row))
             new = np.ones(len(order), bool)
             new[1:] = (key[order][1:] != key[order][:-1]) | (row[order][1:] != row[order][:-1])
             pure = pure[order[new]]
-            row, key, sign = pure // self.cells, self.keys[pure], self.counts[pure].copy()
+            row, key, sign = self.owner[pure], self.keys[pure], self.counts[pure].copy()
             found.append((key, row, sign))
             look = np.unique(self.add(key, row, -sign))
         left = (self.counts != 0) | (self.keys != 0)
-        whole = ~left.reshape(-1, self.cells).any(axis=1)
+        whole = np.bincount(self.owner, weights=left, minlength=len(self.thirds)) == 0
         keys, rows, signs = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (self.keys[:0], look[:0], self.counts[:0])
         return keys, rows, signs, whole
 
     def texts(self) -> list[str]:
-        cells = np.zeros(len(self.counts), [("count", "<i2"), ("key", "<u8"), ("check", "<u4")])
+        cells = np.zeros(len(self.counts), _CELL)
         cells["count"], cells["key"], cells["check"] = self.counts, self.keys, self.checks
-        size = self.cells * cells.itemsize
-        raw = cells.tobytes()
-        return [base64.b64encode(raw[i : i + size]).decode() for i in range(0, len(raw), size)]
+        raw, ends = cells.tobytes(), self.first * _CELL.itemsize
+        return [base64.b64encode(raw[i:j]).decode() for i, j in zip(ends[:-1], ends[1:], strict=True)]
+
+
+def _check(digests: np.ndarray) -> np.ndarray:
+    """A second digest, of 32 bits, that tells a single digest from a sum of several."""
+    return arrays.mix(~digests) & np.uint64(0xFFFFFFFF)
+
+
+def fingerprints(digests: np.ndarray, rows: np.ndarray, count: int) -> list[str]:
+    """Each row's parts in just so many cells that all of them can be recovered from it."""
+    thirds = np.bincount(rows, minlength=count) // 2 + _SPARE_CELLS
+    texts, todo = [""] * count, np.arange(count)
+    while len(todo):
+        index = np.full(count, -1)
+        index[todo] = np.arange(len(todo))
+        here = index[rows] >= 0
+        sketches = Sketches(thirds[todo])
+        sketches.add(digests[here], index[rows[here]], 1)
+        written = sketches.texts()
+        *_, whole = sketches.peel()
+        for i in np.flatnonzero(whole):
+            texts[todo[i]] = written[i]
+        todo = todo[~whole]
+        thirds[todo] *= 2
+    return texts
+
+
+def _read(fingerprint: str) -> Sketches:
+    cells = np.frombuffer(base64.b64decode(fingerprint), _CELL)
+    sketch = Sketches(np.array([len(cells) // _PLACES]))
+    sketch.counts, sketch.keys, sketch.checks = cells["count"].astype(np.int32), cells["key"].copy(), cells["check"].astype(np.uint64)
+    return sketch
+
+
+def compare_fingerprints(a: str, b: str) -> tuple[float, list[int], list[int]]:
+    """The likeness of two texts and the digests of the parts that only one of them has, from their fingerprints alone.
+
+    Fingerprints of equal size are subtracted, which leaves the parts that differ.
+    If these are too many, or the sizes differ, the parts of each are recovered.
+    """
+    first, second = _read(a), _read(b)
+    sizes = [int(s.counts.sum()) // _PLACES for s in (first, second)]
+    if len(first.counts) == len(second.counts):
+        first.counts -= second.counts
+        first.keys ^= second.keys
+        first.checks ^= second.checks
+        keys, _, signs, whole = first.peel()
+        if whole[0]:
+            only = keys[signs > 0].tolist(), keys[signs < 0].tolist()
+            common = sizes[0] - len(only[0])
+            return common / (sum(sizes) - common) if sum(sizes) else 1.0, *only
+        first, second = _read(a), _read(b)
+    mine, other = (set(s.peel()[0].tolist()) for s in (first, second))
+    return len(mine & other) / len(mine | other) if mine | other else 1.0, sorted(mine - other), sorted(other - mine)
 
 
 def differing(a: tuple, b: tuple, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digests in one version but not the other: digest, row, and 1 (in ``a``) or -1 (in ``b``)."""
-    todo, cells, found = np.arange(count), FINGERPRINT_CELLS, []
+    todo, cells, found = np.arange(count), FIRST_CELLS, []
     while len(todo):
-        sketches = Sketches(len(todo), cells)
+        sketches = Sketches(np.full(len(todo), cells // _PLACES))
         index = np.full(count, -1)
         index[todo] = np.arange(len(todo))
         for (digests, rows), sign in ((a, 1), (b, -1)):
@@ -133,9 +188,7 @@ def _compare(versions: list[str], with_digests: bool):
             sizes = [np.bincount(p[1], minlength=count) for p in parts]
             columns, names = [batch.column("document")], ["document"]
             for i, part in enumerate(parts):
-                sketches = Sketches(count, FINGERPRINT_CELLS)
-                sketches.add(*part, 1)
-                columns.append(pa.array(sketches.texts()))
+                columns.append(pa.array(fingerprints(*part, count), pa.string()))
                 names.append(f"fingerprint{i}")
                 if not i:
                     continue

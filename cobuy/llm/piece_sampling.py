@@ -8,8 +8,9 @@ position, so a row always gets the same pieces, on any cluster.
 
 No piece goes on after a word's end, so each distinct word of a chunk needs its
 lattice once, while each occurrence draws its own pieces. Bytes that no piece
-covers become byte pieces, so decoding returns the exact text. Runs without a
-blank are cut every 256 bytes before the lattice is built.
+covers become byte pieces, so decoding returns the exact text. Sums over runs of
+more than ``_LONGEST_SUM`` bytes without a blank are kept as logarithms, as they
+would leave the range of numbers.
 
 Defined results: a null text gives null, an empty one no pieces; rows with equal
 keys and texts get equal pieces; a null key counts as a key of its own.
@@ -32,7 +33,7 @@ from cobuy.llm import arrays
 
 MODEL_FILE = "piece_bpe_32k.model"
 _CHUNK_BYTES = 4 << 20
-_LONGEST_RUN = 256
+_LONGEST_SUM = 256
 _BLANK = "▁"
 
 
@@ -106,7 +107,10 @@ def lattice(data: np.ndarray, starts: np.ndarray, pieces: Pieces, alpha: float):
     the unit's start), its piece and its share among the arcs into its end.
     """
     sizes = np.diff(starts, append=len(data))
-    distance = (np.arange(len(data)) - np.repeat(starts, sizes)).astype(np.uint16)
+    distance = np.arange(len(data)) - np.repeat(starts, sizes)
+    is_long = sizes.max() > _LONGEST_SUM
+    if not is_long:
+        distance = distance.astype(np.uint16)  # sorts faster
     order = np.argsort(distance, kind="stable")
     rank = np.empty(len(data), np.int32)
     rank[order] = np.arange(len(data), dtype=np.int32)
@@ -139,11 +143,21 @@ def lattice(data: np.ndarray, starts: np.ndarray, pieces: Pieces, alpha: float):
         source[slot] = np.where(distance[begin] == 0, -1, rank[begin - 1])
         what[slot] = piece
         # A factor per byte keeps the sums near one; it cancels out in the shares.
-        share[slot] = np.exp(alpha * (pieces.weights + 2.5 * max(size, 1)))[piece]
-    sums = np.ones(len(data) + 1)
+        weights = alpha * (pieces.weights + 2.5 * max(size, 1))
+        share[slot] = weights[piece] if is_long else np.exp(weights)[piece]
+    sums = np.zeros(len(data) + 1) if is_long else np.ones(len(data) + 1)
     levels = np.concatenate([[0], np.cumsum(np.bincount(distance))])
     for low, high in zip(levels[:-1], levels[1:], strict=True):
         arcs = slice(first[low], first[high])
+        if is_long:
+            logs = share[arcs] + sums[source[arcs]]
+            heads = first[low:high] - first[low]
+            top = np.maximum.reduceat(logs, heads)
+            logs = np.exp(logs - np.repeat(top, count[low:high]))
+            total = np.add.reduceat(logs, heads)
+            share[arcs] = logs / np.repeat(total, count[low:high])
+            sums[low:high] = top + np.log(total)
+            continue
         share[arcs] *= sums[source[arcs]]
         sums[low:high] = np.add.reduceat(share[arcs], first[low:high] - first[low])
         share[arcs] /= np.repeat(sums[low:high], count[low:high])
@@ -164,11 +178,6 @@ def sample_pieces(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, piece
     cut[heads] = True
     starts = np.flatnonzero(cut)
     sizes = np.diff(starts, append=len(data))
-    if sizes.max() > _LONGEST_RUN:
-        more = np.repeat(starts, -(-sizes // _LONGEST_RUN))
-        first = np.flatnonzero(np.diff(more, prepend=-1))
-        starts = more + (np.arange(len(more)) - np.repeat(first, np.diff(first, append=len(more)))) * _LONGEST_RUN
-        sizes = np.diff(starts, append=len(data))
     _, example, unit = np.unique(arrays.span_hashes(data, starts), return_index=True, return_inverse=True)
     lengths = sizes[example]
     ends = np.cumsum(lengths)

@@ -18,8 +18,8 @@ it predicts its own training text too well to say how odd other good text looks.
 
 Defined results: null and empty texts have no perplexity and are accepted, as
 are all documents if none is trusted. A language is never judged by the text of
-others: one with few trusted documents has no limits, and its documents are
-accepted. Documents without a language can be in any; without enough trusted
+others: the fewer trusted documents it has, the wider its margin, and without any
+its documents are accepted. Documents without a language can be in any; without enough trusted
 ones of their own kind they use the limits of all.
 """
 
@@ -40,6 +40,7 @@ from cobuy.session import materialize
 ORDER = 5
 SHARD_RUNS = 4_000_000
 HELD_OUT = 5
+SMALL_SAMPLE_MARGIN = 2.0
 MAX_BROADCAST_IDS = 5_000_000
 _HELD_RUNS = 2_000_000
 _PAD = 0x0A
@@ -244,8 +245,9 @@ def judge_documents(
 
     A document is accepted within ``margin`` (as a share) of its group's outer
     quantiles. Groups with fewer than ``least_trusted`` trusted documents use the
-    limits of their language at all lengths; if that has too few as well, its
-    documents are accepted. Those without a language then use the limits of all
+    limits of their language at all lengths; if that has too few as well, the margin
+    grows by ``SMALL_SAMPLE_MARGIN`` times as much as one over the root of their
+    number does. Those without a language then use the limits of all
     languages at that length, or at all lengths.
     """
     names = [c for c in docs.columns if c not in ("bits_per_byte", "accepted")]
@@ -265,7 +267,9 @@ def judge_documents(
     limits = materialize(_limits(scored.select("trusted", "learned", "language", "band", "bits_per_byte"), quantile), "quality-limits")
     enough = limits.where(F.col("documents") >= least_trusted)
     own = enough.where("language is not null and band is not null").select("language", "band", F.col("limits").alias("own"))
-    spoken = enough.where("language is not null and band is null").select("language", F.col("limits").alias("spoken"))
+    few = F.lit(SMALL_SAMPLE_MARGIN) * (1 / F.sqrt("documents") - 1 / F.sqrt(F.lit(least_trusted)))
+    by_language = limits.where("language is not null and band is null").where((F.col("language") != "") | (F.col("documents") >= least_trusted))
+    spoken = by_language.select("language", F.col("limits").alias("spoken"), F.greatest(few, F.lit(0.0)).alias("wider"))
     common = enough.where("language is null and band is not null").select("band", F.col("limits").alias("common"))
     rest = limits.where("language is null and band is null").select(F.col("limits").alias("rest"))
     overall = rest.first()
@@ -273,7 +277,8 @@ def judge_documents(
     judged = scored.join(own, ["language", "band"], "left").join(spoken, "language", "left").join(common, "band", "left")
     of_all = F.coalesce("common", F.array(*(F.lit(float(x)) for x in overall)))
     limit = F.coalesce("own", "spoken", F.when(F.col("language") == "", of_all))
-    inside = F.col("bits_per_byte").between(limit[0] * (1 - margin), limit[1] * (1 + margin))
+    around = F.when(F.col("own").isNull() & F.col("spoken").isNotNull(), margin + F.col("wider")).otherwise(F.lit(margin))
+    inside = F.col("bits_per_byte").between(limit[0] * (1 - around), limit[1] * (1 + around))
     column = {c: F.col(f"row.c{i}").alias(c) for i, c in enumerate(names)}
     column[text_column] = F.col("text").alias(text_column)
     return judged.select(*(column[c] for c in names), "bits_per_byte", F.coalesce(inside, F.lit(True)).alias("accepted"))
