@@ -68,10 +68,12 @@ def score_documents(docs: DataFrame, network: recurrent.Network, text_column: st
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score all documents with a network that never saw the labels of a third of them."""
+    """Score all documents with a network that never saw the labels of a third of them; no documents give no rows."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    if docs.isEmpty():
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     network = train_on_sample(docs, labels.where(~held_out))
     return score_documents(docs, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")

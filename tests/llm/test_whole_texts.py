@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cobuy.llm import arrays, paragraph_sketch, piece_sampling, quality
+import corpus_pipeline
+from cobuy.llm import arrays, paragraph_sketch, piece_sampling, quality, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,17 @@ def test_likeness_follows_from_the_fingerprints_alone(spark):
             likeness, removed, added = paragraph_sketch.compare_fingerprints(r["text_fingerprint"], r[f"{name}_fingerprint"])
             assert likeness == pytest.approx(want) == r[f"{name}_likeness"]
             assert set(removed) == mine - other and set(added) == other - mine
+
+
+def test_no_documents_give_no_scores(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert toxicity.toxicity_report(spark, str(tmp_path)).collect() == []
+
+
+def test_whole_pipeline(spark, tiny):
+    out = corpus_pipeline.run(spark, tiny)
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    rows = out.collect()
+    assert 100 < len(rows) <= docs.count() and len({r["doc_id"] for r in rows}) == len({(r["slot"], r["place"]) for r in rows}) == len(rows)
+    assert all(r["piece_ids"] for r in rows) and out.columns == [*docs.columns, "slot", "place", "piece_ids"]
