@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+WINNER_SCHEMA = "asin string, title string, product_group string, file_id long, snapshot_at timestamp, line_no int"
+
+
 def with_snapshot(df: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each row's file ``snapshot_at`` (the manifest is one row per file)."""
     return df.join(files.select("file_id", "snapshot_at"), "file_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import pair_hash
-from .indexing import dense_index
+from ..session import materialize
 
 NA = "N/A"
 EXPORT_COLUMNS = ["user_id", "item_id", "asin", "title", "product_group", "predicted_rating"]
@@ -31,15 +31,14 @@ def na_to_null(exports: DataFrame) -> DataFrame:
     )
 
 
-def row_order() -> list[Column]:
-    return [
-        F.asc("user_id"),
-        F.desc_nulls_last("predicted_rating"),
-        F.asc("item_id"),
-        F.asc_nulls_last("asin"),
-        F.asc_nulls_last("title"),
-        F.asc_nulls_last("product_group"),
-    ]
+def row_place() -> Column:
+    """A value that compares as rows are ordered within a run."""
+    score = F.col("predicted_rating")
+    # Scores descend: not-a-number first, as the largest value, and nulls last.
+    parts = [F.col("user_id"), F.when(score.isNull(), 2).when(F.isnan(score), 0).otherwise(1), -score, F.col("item_id")]
+    for name in ("asin", "title", "product_group"):
+        parts += [F.col(name).isNull(), F.col(name)]
+    return F.struct(*[part.alias(f"p{i}") for i, part in enumerate(parts)])
 
 
 def top_titles(exports: DataFrame, n: int = 10) -> DataFrame:
@@ -61,27 +60,36 @@ def top_titles(exports: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def with_run_position(exports: DataFrame) -> DataFrame:
-    """Add ``position``, the 1-based place of each row in its run's row order.
+# Rows before a place are counted by ranges of so many user IDs, and singly within its own range.
+RANGE_USERS = 256
+
 
-    A distributed dense numbering over (run_id, row order): the sort is range
-    partitioned, so a run holding a third of all rows is spread over many
-    tasks; run starts (one row per run) turn global into per-run positions.
+def positions(exports: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``position``, the 1-based position in its run, to ``places`` (``run_id``, ``place`` from :func:`row_place`).
+
+    The export isn't sorted: its rows are counted by ranges of users, and only the
+    ranges that hold a wanted place are read row by row.
     """
-    indexed = dense_index(exports, [F.asc("run_id"), *row_order()], "_g")
-    starts = indexed.groupBy("run_id").agg(F.min("_g").alias("_start"))
-    return indexed.join(starts, "run_id").withColumn("position", F.col("_g") - F.col("_start") + 1).drop(
-        "_g", "_start"
-    )
+    user_range = F.floor(F.col("user_id") / RANGE_USERS)
+    earlier = Window.partitionBy("run_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = exports.groupBy("run_id", user_range.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = ranges.select("run_id", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    wanted = places.select("run_id", "place", F.floor(F.col("place.p0") / RANGE_USERS).alias("_range")).distinct()
+    rows = exports.select("run_id", user_range.alias("_range"), row_place().alias("_row"))
+    # The row at the place itself is always there, so every place keeps a row.
+    near = rows.join(wanted, ["run_id", "_range"]).where(F.col("_row") <= F.col("place"))
+    within = near.groupBy("run_id", "_range", "place").agg(F.count(F.when(F.col("_row") < F.col("place"), 1)).alias("_within"))
+    found = within.join(ranges, ["run_id", "_range"])
+    found = found.select("run_id", "place", (F.col("_before") + F.col("_within") + 1).alias("position"))
+    return places.join(found, ["run_id", "place"])
 
 
 def top_title_groups(exports: DataFrame, top: DataFrame) -> DataFrame:
     """Distinct (title, group) pairs of each run's top titles and where each first appears."""
-    positioned = with_run_position(exports)
-    rows = positioned.join(top.select("run_id", "title"), ["run_id", "title"], "left_semi")
-    return rows.groupBy(
-        "run_id", "title", F.when(missing(F.col("product_group")), F.lit(NA)).otherwise(F.col("product_group")).alias("product_group")
-    ).agg(F.min("position").alias("first_seen"))
+    group = F.when(missing(F.col("product_group")), F.lit(NA)).otherwise(F.col("product_group")).alias("product_group")
+    rows = exports.join(top.select("run_id", "title"), ["run_id", "title"], "left_semi")
+    firsts = materialize(rows.groupBy("run_id", "title", group).agg(F.min(row_place()).alias("place")), "first-rows")
+    return positions(exports, firsts).select("run_id", "title", "product_group", F.col("position").alias("first_seen"))
 
 
 def resolve_title_group(pairs: DataFrame) -> DataFrame:

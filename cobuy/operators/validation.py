@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
+from .indexing import dense_index
 
 
 def declared_totals(lines: DataFrame) -> DataFrame:
@@ -45,16 +46,22 @@ def dump_validation(files: DataFrame, lines: DataFrame, fields: DataFrame) -> Da
 def late_files(files: DataFrame) -> DataFrame:
     """Files delivered after a file holding a newer snapshot, with how many did so.
 
-    The manifest has one row per delivered file, so it is small next to the
-    data; the overtaking pairs are found with an inequality join on it.
+    Files are placed in snapshot order. For two places, the highest binary digit in
+    which they differ tells the later one, so every pair meets once: in the half-open
+    stretch that both lie in at that digit. There a running count in order of delivery
+    does for all pairs at once, and the cost is files times digits, not files squared.
     """
-    a = files.alias("a")
-    b = files.alias("b")
-    newer = (F.col("b.snapshot_at") > F.col("a.snapshot_at")) | (
-        (F.col("b.snapshot_at") == F.col("a.snapshot_at")) & (F.col("b.file_id") > F.col("a.file_id"))
+    placed = dense_index(files, ["snapshot_at", "file_id"], "place")
+    digits = max(1, placed.count().bit_length())
+    halves = placed.withColumn("digit", F.explode(F.sequence(F.lit(0), F.lit(digits - 1)))).withColumns(
+        {"later": F.expr("shiftright(place, digit) % 2"), "stretch": F.expr("shiftright(place, digit + 1)")}
     )
+    # Of files delivered at the same time, those of the earlier half come first: they weren't overtaken.
+    before = Window.partitionBy("digit", "stretch").orderBy("delivered_at", "later").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        a.join(b, newer & (F.col("b.delivered_at") < F.col("a.delivered_at")), "inner")
-        .groupBy("a.file_id", "a.path", "a.snapshot_at", "a.delivered_at")
-        .agg(F.count(F.lit(1)).alias("overtaken_by"))
+        halves.withColumn("n", F.sum("later").over(before))
+        .where(F.col("later") == 0)
+        .groupBy("file_id", "path", "snapshot_at", "delivered_at")
+        .agg(F.sum("n").alias("overtaken_by"))
+        .where(F.col("overtaken_by") > 0)
     )

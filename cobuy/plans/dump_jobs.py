@@ -12,10 +12,11 @@ from ..operators import graph, records, sketches, validation
 from ..operators.history import HistoryTable
 from ..session import fresh_output_dir
 from ..sources.tables import read_text_lines
-from ..sources.versioned import VersionedTable
 from .dump import Dump
+from .ingested import IngestedTables, catalog_table, catalog_winners
 
 DEFAULT_CUTOFF = dt.datetime(2026, 4, 1, 0, 0, 0)
+INGEST_CUTOFF = dt.datetime(2026, 4, 15, 0, 0, 0)
 
 
 def frame_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,20 +208,38 @@ def approx_hot_targets(spark: SparkSession, tables_dir: str, share: float = 0.01
 
 def catalog_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                   output_dir: str | None = None) -> DataFrame:
-    """Upsert the files delivered at or after ``cutoff`` into the catalog built from earlier ones.
+    """Upsert the files delivered at or after ``cutoff`` into the catalog table at ``output_dir``.
 
-    The catalog table is versioned: version 0 holds the existing catalog,
-    version 1 the merged one. Applying the same batch again gives the same
-    table (the newest record per key wins, whatever the order of batches).
+    Without a table there, one is built from the earlier files first. Applying the same
+    batch again changes no file: the newest record per key wins, whatever the order of
+    batches.
     """
-    table = VersionedTable(spark, output_dir or fresh_output_dir(spark, "catalog_merge"))
+    table = catalog_table(spark, output_dir or fresh_output_dir(spark, "catalog_merge"))
     d = Dump(spark, tables_dir)
-    old = d.files_up_to("delivered_at", cutoff, inclusive=False)
-    new = d.files_from("delivered_at", cutoff)
-    existing = table.commit(cat.latest_per_key(cat.with_snapshot(old.filled, old.files)), 0)
-    batch = cat.latest_per_key(cat.with_snapshot(new.filled, new.files))
-    merged = table.commit(cat.merge_catalog(existing, batch), 1)
-    return merged.select("asin", "title", "product_group", "file_id", "snapshot_at")
+    if not table.exists():
+        table.upsert(catalog_winners(d.files_up_to("delivered_at", cutoff, inclusive=False)))
+    table.upsert(catalog_winners(d.files_from("delivered_at", cutoff)))
+    return table.read().select("asin", "title", "product_group", "file_id", "snapshot_at")
+
+
+def dump_ingest_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = INGEST_CUTOFF,
+                      output_dir: str | None = None) -> DataFrame:
+    """Take the files delivered at or after ``cutoff`` into the ingested tables at ``output_dir``.
+
+    Without tables there, they are built from the earlier files first. Products keep
+    their IDs and new ones are numbered on, so stored models and exports keep their
+    meaning. Only the new files' links and interactions are written. Applying the same
+    files again changes nothing. Returns asin, title, product_group, id, one row per key
+    with a catalog row or an ID.
+    """
+    out = output_dir or fresh_output_dir(spark, "dump_ingest_merge")
+    tables = IngestedTables(spark, out)
+    d = Dump(spark, tables_dir)
+    if not tables.catalog.exists():
+        tables.merge(d.files_up_to("delivered_at", cutoff, inclusive=False))
+    tables.merge(d.files_from("delivered_at", cutoff))
+    catalog = tables.catalog.read().select("asin", "title", "product_group")
+    return catalog.join(tables.dictionary(), "asin", "full_outer")
 
 
 def dump_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -219,3 +219,15 @@ DUMP_INGEST_SQL = DUMP_BASE + """
 select coalesce(c.asin, d.asin) as asin, c.title, c.product_group, d.id
 from catalog c full outer join dictionary d on c.asin = d.asin
 """
+
+# Keys linked in files delivered before the cutoff keep their IDs; the others follow in key order.
+DUMP_INGEST_MERGE_SQL = DUMP_BASE + """
+, first_seen as (
+  select asin, bool_or(delivered_at < timestamp '2026-04-15 00:00:00') as known from (
+    select src as asin, file_id from links union all select dst, file_id from links
+  ) join dump_files using (file_id) group by asin
+),
+kept as (select asin, cast(row_number() over (order by not known, asin) - 1 as integer) as id from first_seen)
+select coalesce(c.asin, k.asin) as asin, c.title, c.product_group, k.id
+from catalog c full outer join kept k on c.asin = k.asin
+"""

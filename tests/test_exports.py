@@ -47,6 +47,28 @@ def test_report_resolves_latest_first_appearing_group(spark):
     assert got == [(1, 1, "Atlas", "DVD", 3, "Atlas (DVD)"), (1, 2, 'Bell, "Book"', "N/A", 1, 'Bell, "Book" (N/A)')]
 
 
+def test_first_positions_are_counted_across_ranges_of_users(spark, monkeypatch):
+    monkeypatch.setattr(reports, "RANGE_USERS", 3)
+    groups = ["Book", "DVD", None, "N/A", "Toy"]
+    scores = [0.5, None, float("nan"), 0.9, 0.5]
+    rows = [(run, T0, u, i, f"K{i}", f"T{i % 3}", groups[(u + i) // 4 % 5], scores[(u * i) % 5])
+            for run in (1, 2) for u in range(20 * run) for i in range(7)]
+    rows += rows[::9]  # repeated rows
+
+    def order(r):
+        score = r[7]
+        descending = (2, 0) if score is None else (0, 0) if score != score else (1, -score)
+        return (r[2], descending, r[3], r[6] is None, r[6] or "")
+
+    want = {}
+    for run in (1, 2):
+        for place, r in enumerate(sorted((r for r in rows if r[0] == run), key=order), 1):
+            want.setdefault((run, r[5], r[6] or "N/A"), place)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    found = reports.top_title_groups(df, reports.top_titles(df))
+    assert {(r["run_id"], r["title"], r["product_group"]): r["first_seen"] for r in found.collect()} == want
+
+
 def test_sample_is_exact_and_matrix_averages_repeats(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     assert reports.sample_rows(df, 1000).count() == len(ROWS)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cobuy.operators import model as m
-from cobuy.operators.topk import blocked_top_k
+from cobuy.operators.topk import blocked_top_k, visits
 
 
 def _brute_top_k(users, items, k):
@@ -32,6 +32,23 @@ def test_blocked_top_k_equals_brute_force_across_blocks(spark):
         assert np.allclose([s for _, s in got[uid]], [s for _, s in want[uid]])
 
 
+def test_users_skip_blocks_that_cannot_hold_a_better_item(spark):
+    u = spark.createDataFrame([(1, [3.0, 4.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0])], "user_id int, features array<double>")
+    first = spark.createDataFrame([(1, 7, 20.0), (1, 8, 15.0), (2, 7, 0.5), (2, 8, 0.1), (3, 7, 9.0)], "user_id int, item_id int, rating double")
+    # User 1 needs vectors of length 3, user 2 of 0.1; user 3 has fewer than two items yet.
+    got = {r["user_id"]: r["reach"] for r in visits(u, first, [5.0, 3.0, 2.9, 0.05], 2).collect()}
+    assert got == {1: 1, 2: 2, 3: 3}
+
+
+@pytest.mark.parametrize("items", [[(i, [1.0, 0.0]) for i in range(30)], [(i, [float(-i), -1.0]) for i in range(30)]])
+def test_top_k_with_equal_lengths_and_with_negative_scores(spark, items):
+    users = [(i, [1.0, i / 10]) for i in range(20)]
+    u = spark.createDataFrame(users, "user_id int, features array<double>")
+    got = blocked_top_k(u, spark.createDataFrame(items, "item_id int, features array<double>"), k=3, block_rows=4).collect()
+    want = _brute_top_k(users, items, 3)
+    assert {r["user_id"]: [e["item_id"] for e in r["recommendations"]] for r in got} == {k: [i for i, _ in v] for k, v in want.items()}
+
+
 def test_top_k_shorter_than_k_when_few_items(spark):
     u = spark.createDataFrame([(1, [1.0, 0.0])], "user_id int, features array<double>")
     i = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "item_id int, features array<double>")
