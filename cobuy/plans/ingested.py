@@ -54,4 +54,5 @@ class IngestedTables:
         self.catalog.upsert(catalog_winners(d))
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{self.root}/{name}")
+        # One task writes most of a file's rows, but a large file is split over several.
+        rows.hint("rebalance", "file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{self.root}/{name}")
