@@ -1,11 +1,13 @@
 """Top-k, scoring and ALS invariants against brute force."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cobuy.operators import model as m
-from cobuy.operators.topk import blocked_top_k, visits
+from cobuy.operators.topk import blocked_top_k, top_of_cell, visits
 
 
 def _brute_top_k(users, items, k):
@@ -49,6 +51,30 @@ def test_top_k_with_equal_lengths_and_with_negative_scores(spark, items):
     assert {r["user_id"]: [e["item_id"] for e in r["recommendations"]] for r in got} == {k: [i for i, _ in v] for k, v in want.items()}
 
 
+def test_top_of_cell_merges_several_chunks_exactly():
+    """Made-up vectors of close lengths, some of them equal, so that many scores lie close together."""
+    rng = np.random.default_rng(5)
+    users, items = (1 + 0.1 * rng.normal(size=(n, 6)) for n in (150, 5000))
+    items[1000:1100] = items[:100]
+    items, ids = items[np.argsort(-(items**2).sum(1), kind="stable")], rng.permutation(5000)
+    row, item, score = top_of_cell(users, np.full(150, -np.inf), items, ids, 7)
+    for at in range(150):
+        scores = np.einsum("ij,ij->i", np.broadcast_to(users[at], items.shape), items)
+        want = np.lexsort((ids, -scores))[:7]
+        assert ids[item[row == at]].tolist() == ids[want].tolist()
+        assert np.allclose(score[row == at], scores[want], rtol=1e-12)
+
+
+def test_lists_of_a_model_need_its_factors_only(spark):
+    """No product is compared with all others by the model itself, which takes far longer."""
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>")
+    items = spark.createDataFrame([(5, [0.5, 0.1]), (6, [0.25, 2.0]), (7, [0.5, 0.0])], "id int, features array<float>")
+    lists = m.model_top_k(SimpleNamespace(userFactors=users, itemFactors=items), 2)
+    assert lists.schema["recommendations"].dataType.simpleString() == "array<struct<item_id:int,rating:float>>"
+    got = {r["user_id"]: [tuple(e) for e in r["recommendations"]] for r in lists.collect()}
+    assert got == {1: [(5, 0.5), (7, 0.5)], 2: [(6, 2.0), (5, pytest.approx(0.1))]}
+
+
 def test_top_k_shorter_than_k_when_few_items(spark):
     u = spark.createDataFrame([(1, [1.0, 0.0])], "user_id int, features array<double>")
     i = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "item_id int, features array<double>")
