@@ -3,7 +3,8 @@
 Counts per (run, title) are a streaming aggregation whose state lives in the
 checkpoint; every micro-batch hands the complete count table to
 ``foreachBatch``, which ranks it and overwrites the result table. State size
-is bounded by distinct (run, title) pairs, not by rows.
+is bounded by distinct (run, title) pairs, not by rows. As every batch goes over
+all counts, a batch takes many files, so that a backlog needs few batches.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ from ..operators.reports import missing
 from ..sources.tables import REC_EXPORTS_SCHEMA
 
 
-def read_export_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+# Export files are small, and a batch only counts their rows.
+FILES_PER_BATCH = 1000
+
+
+def read_export_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return (
         spark.readStream.schema(REC_EXPORTS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -34,7 +39,7 @@ def rank_titles(counts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def run_export_top_titles(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                          n: int = 10, files_per_trigger: int = 1) -> None:
+                          n: int = 10, files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Process every export file now in ``landing_dir`` and stop; resumable from ``checkpoint``."""
     rows = read_export_stream(spark, landing_dir, files_per_trigger)
     counts = (

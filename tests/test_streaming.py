@@ -1,9 +1,11 @@
 """Streaming jobs equal their batch counterparts, across a stop and restart."""
 
+import os
+
 import compare as C
 from cobuy.plans import dump_jobs
 from cobuy.sources.tables import read_dump_files, read_dump_lines
-from cobuy.streaming import dump_stream
+from cobuy.streaming import dump_stream, export_stream
 
 
 def test_dump_stream_equals_batch_across_restart(spark, tiny, tmp_path):
@@ -40,3 +42,15 @@ def test_a_part_delivered_twice_does_not_complete_a_file(spark, tmp_path):
         sinks = dump_stream.run_dump_stream(spark, f"{root}/landing", files, f"{root}/out", f"{root}/ckpt", ("catalog", "links"))
     assert [(r["asin"], r["title"]) for r in dump_stream.streamed_catalog(sinks).collect()] == [("A", "T")]
     assert [(r["src"], r["dst"]) for r in dump_stream.streamed_links(sinks).collect()] == [("A", "B")]
+
+
+def test_a_backlog_of_exports_takes_one_batch(spark, tmp_path):
+    """Every batch ranks all counts anew, so many small files must not mean many batches."""
+    root = str(tmp_path)
+    rows = spark.range(12).selectExpr(
+        "id % 2 run_id", "timestamp'2026-01-01' exported_at", "int(id) user_id", "1 item_id", "'A' asin", "'T' title", "'G' product_group", "1D predicted_rating"
+    )
+    rows.repartition(6, "user_id").write.parquet(f"{root}/landing/0")
+    export_stream.run_export_top_titles(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint")
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/out").collect())) == [(0, 1, "T", 6), (1, 1, "T", 6)]
+    assert [name for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit()] == ["0"]
