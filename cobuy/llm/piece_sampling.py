@@ -32,7 +32,8 @@ from pyspark.sql import types as T
 from cobuy.llm import arrays
 
 MODEL_FILE = "piece_bpe_32k.model"
-_CHUNK_BYTES = 4 << 20
+# The arrays over a chunk take many times its size, in every task at once.
+_CHUNK_BYTES = 1 << 20
 _LONGEST_SUM = 256
 _BLANK = "▁"
 
