@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cobuy.operators import model as m
+from cobuy.operators import topk
 from cobuy.operators.topk import blocked_top_k, top_of_cell, visits
 
 
@@ -65,6 +66,14 @@ def test_top_of_cell_merges_several_chunks_exactly():
         assert np.allclose(score[row == at], scores[want], rtol=1e-12)
 
 
+def test_items_travel_in_packed_pieces(spark):
+    """Every item goes to many tasks: one by one, copying them takes longer than scoring."""
+    items = spark.range(1000).selectExpr("cast(id as int) item_id", "array(double(id), 0.5D) features", "cast(id div 500 as int) ib", "id div 250 piece")
+    pieces = topk.packed(items).collect()
+    assert sorted((p["ib"], len(p["item_ids"])) for p in pieces) == [(0, 250), (0, 250), (1, 250), (1, 250)]
+    assert all(p["vectors"] == [x for i in p["item_ids"] for x in (float(i), 0.5)] for p in pieces)
+
+
 def test_lists_of_a_model_need_its_factors_only(spark):
     """No product is compared with all others by the model itself, which takes far longer."""
     users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>")
