@@ -74,6 +74,18 @@ def test_items_travel_in_packed_pieces(spark):
     assert all(p["vectors"] == [x for i in p["item_ids"] for x in (float(i), 0.5)] for p in pieces)
 
 
+def test_users_with_equal_vectors_are_scored_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(5, 3)).tolist()
+    users, items = [(i, vectors[i % 5]) for i in range(60)], [(i, rng.normal(size=3).tolist()) for i in range(30)]
+    scored, top = [], topk._top_k
+    monkeypatch.setattr(topk, "_top_k", lambda u, *rest: scored.append(u.count()) or top(u, *rest))
+    u, i = spark.createDataFrame(users, "user_id int, features array<double>"), spark.createDataFrame(items, "item_id int, features array<double>")
+    got = {r["user_id"]: [e["item_id"] for e in r["recommendations"]] for r in blocked_top_k(u, i, k=4, block_rows=8).collect()}
+    assert got == {user: [item for item, _ in best] for user, best in _brute_top_k(users, items, 4).items()}
+    assert scored == [5]
+
+
 def test_lists_of_a_model_need_its_factors_only(spark):
     """No product is compared with all others by the model itself, which takes far longer."""
     users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>")
