@@ -43,6 +43,16 @@ def test_users_skip_blocks_that_cannot_hold_a_better_item(spark):
     assert got == {1: 1, 2: 2, 3: 3}
 
 
+def test_length_of_a_user_is_not_worked_out_again_for_every_block(spark):
+    u = spark.createDataFrame([(1, [3.0, 4.0]), (2, [0.0, 0.0])], "user_id int, features array<double>")
+    first = spark.createDataFrame([(1, 7, 20.0), (2, 7, 0.0)], "user_id int, item_id int, rating double")
+    found = visits(u, first, [5.0, 4.0, 4.0, 3.0], 1)
+    assert {r["user_id"]: r["reach"] for r in found.collect()} == {1: 2, 2: 3}
+    # A filter on the number of blocks must not repeat the sum of squares within the comparison with every block.
+    plan = found.where("reach > 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("zip_with") == 1
+
+
 @pytest.mark.parametrize("items", [[(i, [1.0, 0.0]) for i in range(30)], [(i, [float(-i), -1.0]) for i in range(30)]])
 def test_top_k_with_equal_lengths_and_with_negative_scores(spark, items):
     users = [(i, [1.0, i / 10]) for i in range(20)]
