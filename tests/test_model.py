@@ -84,6 +84,20 @@ def test_items_travel_in_packed_pieces(spark):
     assert all(p["vectors"] == [x for i in p["item_ids"] for x in (float(i), 0.5)] for p in pieces)
 
 
+def test_user_blocks_hold_similar_directions(spark):
+    """Few items can be ruled out for users who look in all directions."""
+    angles = [2 * np.pi * (i * 37 % 400) / 400 for i in range(400)]
+    users = [(i, [float((1 + i % 3) * np.cos(a)), float((1 + i % 3) * np.sin(a))]) for i, a in enumerate(angles)]
+    users += [(i, [5.0, 0.0]) for i in range(400, 700)]  # equal vectors must not fill one block
+    blocks, n = topk.direction_blocks(spark.createDataFrame(users, "user_id int, features array<double>"), 700, 90)
+    found = {}
+    for row in blocks.collect():
+        found.setdefault(row["ub"], []).append(np.array(row["features"]) / np.linalg.norm(row["features"]))
+    assert sum(map(len, found.values())) == 700 and 0 <= min(found) and max(found) < n
+    assert all(len(rows) < 250 for rows in found.values())
+    assert np.mean([np.linalg.norm(np.mean(rows, 0)) for rows in found.values()]) > 0.7
+
+
 def test_users_with_equal_vectors_are_scored_once(spark, monkeypatch):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(5, 3)).tolist()
